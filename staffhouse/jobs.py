@@ -439,11 +439,14 @@ def jdbc_roundtrip(
     """
     landing = _landing(spark, landing_dir)
     employees = load_employee(landing).materialized().accepted.select(*EMPLOYEE_SPEC.columns)
+    column_types = EMPLOYEE_DDL_TYPES
     if url is None:
         url = f"jdbc:derby:memory:staffhouse_{uuid.uuid4().hex};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+        # Spark binds Derby text as CLOB, so Derby keeps its default text type.
+        column_types = None
     table = "EMPLOYEE"
-    jdbc.write_table(employees, url, table, properties, mode="overwrite", column_types=EMPLOYEE_DDL_TYPES)
+    jdbc.write_table(employees, url, table, properties, mode="overwrite", column_types=column_types)
     lower, upper = jdbc.key_bounds(employees, "employee_id")
     read_url = url.replace(";create=true", "")
     back = jdbc.read_table_in_ranges(
