@@ -189,8 +189,13 @@ def hires_in_months(
     return _hires_at(hired, companies, company_name).agg(F.count(F.lit(1)).alias("total_employes"))
 
 
+def _instant(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of any session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _hired_between_instants(employees, companies, company_name, start, end) -> DataFrame:
-    hired = employees.where(F.col("hire_instant").between(F.lit(start), F.lit(end)))
+    hired = employees.where(F.col("hire_instant").between(_instant(start), _instant(end)))
     return _hires_at(hired, companies, company_name)
 
 
