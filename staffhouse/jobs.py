@@ -78,14 +78,14 @@ def employee_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 def performance_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load review lines, refusing bad headers and reviews of unknown employees."""
     landing = _landing(spark, landing_dir)
-    employee = load_employee(landing).materialized()
+    employee = load_employee(landing)
     return _write_load(_store(spark, "performance-load"), load_performance(landing, employee).materialized())
 
 
 def absences_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load absence lines, refusing bad headers and absences of unknown employees."""
     landing = _landing(spark, landing_dir)
-    employee = load_employee(landing).materialized()
+    employee = load_employee(landing)
     return _write_load(_store(spark, "absences-load"), load_absences(landing, employee).materialized())
 
 
@@ -139,7 +139,7 @@ def primary_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Review and absence lines whose employee was not accepted."""
     landing = _landing(spark, landing_dir)
-    employee = load_employee(landing).materialized()
+    employee = load_employee(landing)
     return audits.foreign_key_check(load_performance(landing, employee), load_absences(landing, employee))
 
 
@@ -166,7 +166,7 @@ def surrogate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 def child_key_remap(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Renumber accepted employees in load order and rewrite reviews and absences."""
     landing = _landing(spark, landing_dir)
-    employee = load_employee(landing).materialized()
+    employee = load_employee(landing)
     key_map = audits.employee_key_map(employee)
     store = _store(spark, "key-remap")
     store.write(key_map, "employee_key_map")
@@ -197,9 +197,7 @@ def redelivered_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _employees_and_companies(landing: Landing) -> tuple[DataFrame, DataFrame]:
-    company = load_company(landing).materialized()
-    employee = load_employee(landing)
-    return employee.accepted, company.accepted
+    return load_employee(landing).accepted, load_company(landing).accepted
 
 
 def company_headcount_salary(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -237,10 +235,8 @@ def report_text_export(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _hiring(landing_dir: str, spark: SparkSession, report) -> DataFrame:
     landing = _landing(spark, landing_dir)
-    company = load_company(landing).materialized()
-    employee = load_employee(landing)
-    name = hiring_company_name(company.accepted)
-    return report(employee.accepted, company.accepted, name)
+    companies = load_company(landing).accepted
+    return report(load_employee(landing).accepted, companies, hiring_company_name(companies))
 
 
 def hires_in_period(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -270,7 +266,7 @@ def hires_by_company_month(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _employees_and_reviews(landing: Landing) -> tuple[DataFrame, DataFrame]:
-    employee = load_employee(landing).materialized()
+    employee = load_employee(landing)
     return employee.accepted, load_performance(landing, employee).accepted
 
 
@@ -295,10 +291,9 @@ def bonus_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
 def bonus_by_company(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Review count, mean and largest bonus per company."""
     landing = _landing(spark, landing_dir)
-    company = load_company(landing).materialized()
-    employee = load_employee(landing).materialized()
+    employee = load_employee(landing)
     reviews = load_performance(landing, employee).accepted
-    return reports.bonus_by_company(reviews, employee.accepted, company.accepted)
+    return reports.bonus_by_company(reviews, employee.accepted, load_company(landing).accepted)
 
 
 def employee_reviews_nested(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -345,8 +340,7 @@ def reviews_unwound_from_nested(spark: SparkSession, landing_dir: str) -> DataFr
 
 
 def _absences(landing: Landing) -> DataFrame:
-    employee = load_employee(landing).materialized()
-    return load_absences(landing, employee).accepted
+    return load_absences(landing, load_employee(landing)).accepted
 
 
 def absences_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -378,16 +372,15 @@ def late_absence_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 def absence_days_by_company(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Absence days and absent employees per company."""
     landing = _landing(spark, landing_dir)
-    company = load_company(landing).materialized()
-    employee = load_employee(landing).materialized()
+    employee = load_employee(landing)
     absences = load_absences(landing, employee).accepted
-    return reports.absence_days_by_company(absences, employee.accepted, company.accepted)
+    return reports.absence_days_by_company(absences, employee.accepted, load_company(landing).accepted)
 
 
 def employee_activity_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per accepted employee with review and absence summaries."""
     landing = _landing(spark, landing_dir)
-    employee = load_employee(landing).materialized()
+    employee = load_employee(landing)
     return reports.employee_activity_profile(
         employee.accepted,
         load_performance(landing, employee).accepted,
@@ -438,7 +431,7 @@ def jdbc_roundtrip(
     in that JVM (local mode); a cluster passes the URL of a real server.
     """
     landing = _landing(spark, landing_dir)
-    employees = load_employee(landing).materialized().accepted.select(*EMPLOYEE_SPEC.columns)
+    employees = load_employee(landing).accepted.select(*EMPLOYEE_SPEC.columns)
     column_types = EMPLOYEE_DDL_TYPES
     if url is None:
         url = f"jdbc:derby:memory:staffhouse_{uuid.uuid4().hex};create=true"

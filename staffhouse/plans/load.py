@@ -119,7 +119,7 @@ def _load_keyed(landing: Landing, spec: TableSpec, checks, typed, extra=()) -> L
     rows = attach_delivery(lines, landing.deliveries, spec, landing.delivery_count)
     for failed, reason in checks(rows):
         rows = add_reason(rows, failed, reason)
-    if keyless_deliveries(landing.deliveries, spec).limit(1).count() > 0:
+    if landing.has_keyless_files(spec.name):
         keyless = F.col(REASON).isNull() & ~F.col("has_key")
         numbered = _number_keyless(rows.where(keyless), spec, lines)
         rows = resolve_first_wins(rows.where(~keyless), spec.key).unionByName(numbered)

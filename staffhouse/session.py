@@ -77,7 +77,7 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     path = new_run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Most rows a side may have to be broadcast on a counted bound.

@@ -26,14 +26,36 @@ class Landing:
     employee: DataFrame
     performance: DataFrame
     absences: DataFrame
-    _delivery_count: int | None = field(default=None, repr=False)
+    _profile: dict | None = field(default=None, repr=False)
+
+    def _delivery_profile(self) -> dict:
+        """Delivery count and which tables have files without their key column.
+
+        Computed once, in one small job over the deliveries table.
+        """
+        if self._profile is None:
+            from pyspark.sql import functions as F
+
+            from staffhouse.operators.headers import conforms, header_names
+
+            names = header_names()
+            aggs = [F.count(F.lit(1)).alias("deliveries")]
+            for table_name, spec in SPECS.items():
+                if spec.key_header:
+                    keyless = conforms(names, spec) & ~F.array_contains(names, spec.key_header)
+                    aggs.append(F.max(keyless.cast("int")).alias(table_name))
+            row = self.deliveries.agg(*aggs).first()
+            self._profile = row.asDict()
+        return self._profile
 
     @property
     def delivery_count(self) -> int:
-        """Number of delivered files, counted once.  Bounds per-delivery tables."""
-        if self._delivery_count is None:
-            self._delivery_count = self.deliveries.count()
-        return self._delivery_count
+        """Number of delivered files.  Bounds every per-delivery table."""
+        return self._delivery_profile()["deliveries"]
+
+    def has_keyless_files(self, table_name: str) -> bool:
+        """True when some conforming file of ``table_name`` lacks the key column."""
+        return bool(self._delivery_profile().get(table_name))
 
     def lines(self, table_name: str) -> DataFrame:
         """Landing lines that feed the warehouse table ``table_name``."""
@@ -51,10 +73,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_landing_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landing table, with its columns in the documented order."""
+    """One landing table read with its declared schema (no inference pass)."""
     schema = LANDING_SCHEMAS[name]
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def read_landing(spark: SparkSession, folder: str) -> Landing:
