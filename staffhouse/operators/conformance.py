@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.operators.headers import delivery_status
-from staffhouse.operators.keys import ROW_ID, first_per_key, with_row_id
+from staffhouse.operators.keys import ROW_ID, ROW_ID_TYPE, first_per_key, with_row_id
 from staffhouse.schema import TableSpec
 from staffhouse.session import broadcast_if_small
 
@@ -30,10 +30,12 @@ def attach_delivery(
 
     Lines whose delivery is unknown count as having a non-conforming header.
     The per-delivery status has one row per delivered file and is broadcast
-    only when the number of deliveries is within the broadcast bound.
+    only when the number of deliveries is within the broadcast bound.  Lines
+    of keyed tables also get a physical row id for the key check.
     """
     status = broadcast_if_small(delivery_status(deliveries, spec), rows=delivery_count)
-    rows = with_row_id(lines).join(status, "delivery_id", "left")
+    lines = with_row_id(lines) if spec.key else lines.withColumn(ROW_ID, F.lit(None).cast(ROW_ID_TYPE))
+    rows = lines.join(status, "delivery_id", "left")
     flags = [c for c in status.columns if c.startswith("has_")] + ["header_ok"]
     for flag in flags:
         rows = rows.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
@@ -57,16 +59,29 @@ def too_long(spec: TableSpec) -> Column:
     return result
 
 
-def resolve_first_wins(rows: DataFrame, key: str) -> DataFrame:
+def resolve_first_wins(rows: DataFrame, key: str, held: DataFrame | None = None) -> DataFrame:
     """Apply the primary-key rule to lines whose header carries the key column.
 
     A line fails 'key' when its key is NULL, or when an earlier line in load
     order that passed every other check already holds the key.  Exactly one
-    physical copy of the earliest line wins.  Adds ``kept_delivery_id`` and
-    ``kept_line_no``, naming the winning line, to rejected duplicates.
+    physical copy of the earliest line wins.  ``held`` optionally lists keys
+    kept by earlier loads (columns key, delivery_id, line_no); they precede
+    every line here.  Adds ``kept_delivery_id`` and ``kept_line_no``, naming
+    the winning line, to rejected duplicates.
     """
     order = list(LOAD_ORDER) + [ROW_ID]
-    candidates = rows.where(F.col(REASON).isNull() & F.col("has_key"))
+    candidates = rows.where(F.col(REASON).isNull() & F.col("has_key")).select(key, *order)
+    if held is not None:
+        earliest = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+        candidates = candidates.unionByName(
+            held.select(
+                key,
+                earliest.alias("received_at"),
+                "delivery_id",
+                "line_no",
+                F.struct(F.lit("").alias("file"), F.lit(-1).cast("long").alias("row")).alias(ROW_ID),
+            )
+        )
     firsts = first_per_key(candidates, key, order, name="_first")
     joined = rows.join(firsts, key, "left")
     first = F.col("_first")

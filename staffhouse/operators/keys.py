@@ -23,6 +23,7 @@ _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 ROW_ID = "_row_id"
+ROW_ID_TYPE = "struct<file:string,row:bigint>"
 
 
 def _physical_id() -> Column:

@@ -96,7 +96,7 @@ def keyless_deliveries(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
     return status.where(F.col("header_ok") & ~F.col("has_key"))
 
 
-def _number_keyless(rows: DataFrame, spec: TableSpec, lines: DataFrame) -> DataFrame:
+def _number_keyless(rows: DataFrame, spec: TableSpec, lines: DataFrame, start: int | None = None) -> DataFrame:
     """Give accepted lines from key-less files the ids M+1, M+2, ... in load order.
 
     M is the largest source key anywhere in the landing table, so generated
@@ -104,9 +104,11 @@ def _number_keyless(rows: DataFrame, spec: TableSpec, lines: DataFrame) -> DataF
     consecutive ids.  ``rows`` must hold only accepted lines of key-less
     files: they take no part in the key check.
     """
-    top = lines.agg(F.max(spec.key).alias("m")).first()["m"]
+    if start is None:
+        top = lines.agg(F.max(spec.key).alias("m")).first()["m"]
+        start = (top or 0) + 1
     return (
-        sequential_index(rows, [*LOAD_ORDER, ROW_ID], name="_seq", start=(top or 0) + 1)
+        sequential_index(rows, [*LOAD_ORDER, ROW_ID], name="_seq", start=start)
         .withColumn(spec.key, F.col("_seq"))
         .drop("_seq")
         .withColumn("kept_delivery_id", F.lit(None).cast("long"))
@@ -114,29 +116,35 @@ def _number_keyless(rows: DataFrame, spec: TableSpec, lines: DataFrame) -> DataF
     )
 
 
-def _load_keyed(landing: Landing, spec: TableSpec, checks, typed, extra=()) -> LoadResult:
+def _load_keyed(
+    landing: Landing, spec: TableSpec, checks, typed, extra=(), held=None, key_start=None
+) -> LoadResult:
     lines = landing.lines(spec.name)
     rows = attach_delivery(lines, landing.deliveries, spec, landing.delivery_count)
     for failed, reason in checks(rows):
         rows = add_reason(rows, failed, reason)
     if landing.has_keyless_files(spec.name):
         keyless = F.col(REASON).isNull() & ~F.col("has_key")
-        numbered = _number_keyless(rows.where(keyless), spec, lines)
-        rows = resolve_first_wins(rows.where(~keyless), spec.key).unionByName(numbered)
+        numbered = _number_keyless(rows.where(keyless), spec, lines, key_start)
+        rows = resolve_first_wins(rows.where(~keyless), spec.key, held).unionByName(numbered)
     else:
-        rows = resolve_first_wins(rows, spec.key)
+        rows = resolve_first_wins(rows, spec.key, held)
     if typed:
         rows = rows.select(*[c for c in rows.columns if c not in typed], *typed.values())
     return LoadResult(spec, _finish(rows, spec, extra), extra)
 
 
-def load_company(landing: Landing) -> LoadResult:
-    """Company lines: header, then length, then first-wins key checks."""
+def load_company(landing: Landing, held: DataFrame | None = None, key_start: int | None = None) -> LoadResult:
+    """Company lines: header, then length, then first-wins key checks.
+
+    ``held`` lists keys kept by earlier loads; ``key_start`` is the first id
+    for lines without a key column (default: one above the landing maximum).
+    """
 
     def checks(rows: DataFrame):
         return [(too_long(COMPANY_SPEC), "length")]
 
-    return _load_keyed(landing, COMPANY_SPEC, checks, typed={})
+    return _load_keyed(landing, COMPANY_SPEC, checks, typed={}, held=held, key_start=key_start)
 
 
 def employee_checks(rows: DataFrame):
@@ -157,12 +165,12 @@ def employee_typed_columns() -> dict:
     }
 
 
-def load_employee(landing: Landing) -> LoadResult:
+def load_employee(landing: Landing, held: DataFrame | None = None, key_start: int | None = None) -> LoadResult:
     """Employee lines: header, type, length, then first-wins key checks.
 
     Ages and salaries become integers; day-first hire text becomes a date
     (``hire_instant`` keeps the time of day).  Bad hire text gives NULL and
-    the line stays.
+    the line stays.  ``held`` and ``key_start`` as for ``load_company``.
     """
     return _load_keyed(
         landing,
@@ -170,6 +178,8 @@ def load_employee(landing: Landing) -> LoadResult:
         employee_checks,
         typed=employee_typed_columns(),
         extra=("hire_instant",),
+        held=held,
+        key_start=key_start,
     )
 
 

@@ -29,23 +29,8 @@ class Landing:
     _profile: dict | None = field(default=None, repr=False)
 
     def _delivery_profile(self) -> dict:
-        """Delivery count and which tables have files without their key column.
-
-        Computed once, in one small job over the deliveries table.
-        """
         if self._profile is None:
-            from pyspark.sql import functions as F
-
-            from staffhouse.operators.headers import conforms, header_names
-
-            names = header_names()
-            aggs = [F.count(F.lit(1)).alias("deliveries")]
-            for table_name, spec in SPECS.items():
-                if spec.key_header:
-                    keyless = conforms(names, spec) & ~F.array_contains(names, spec.key_header)
-                    aggs.append(F.max(keyless.cast("int")).alias(table_name))
-            row = self.deliveries.agg(*aggs).first()
-            self._profile = row.asDict()
+            self._profile = delivery_profile(self.deliveries)
         return self._profile
 
     @property
@@ -68,6 +53,34 @@ class Landing:
         return Landing(**fields)
 
 
+def delivery_profile(deliveries: DataFrame) -> dict:
+    """Delivery count and which tables have files without their key column.
+
+    One small job over the deliveries table (one row per delivered file).
+    """
+    from pyspark.sql import functions as F
+
+    from staffhouse.operators.headers import conforms, header_names
+
+    names = header_names()
+    aggs = [F.count(F.lit(1)).alias("deliveries")]
+    for table_name, spec in SPECS.items():
+        if spec.key_header:
+            keyless = conforms(names, spec) & ~F.array_contains(names, spec.key_header)
+            aggs.append(F.max(keyless.cast("int")).alias(table_name))
+    return deliveries.agg(*aggs).first().asDict()
+
+
+def landing_with(deliveries: DataFrame, table_name: str, lines: DataFrame, profile: dict | None = None) -> Landing:
+    """A landing view holding only ``lines`` for ``table_name`` (a stream or one batch)."""
+    spark = lines.sparkSession
+    tables = {
+        name: spark.createDataFrame([], LANDING_SCHEMAS[name]) for name in LANDING_TABLES if name != "deliveries"
+    }
+    tables[SPECS[table_name].landing] = lines
+    return Landing(deliveries=deliveries, _profile=profile, **tables)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
