@@ -24,6 +24,7 @@ from staffhouse.plans.load import (
     load_employee,
     load_performance,
 )
+from staffhouse.plans.restart import RestartableLoad
 from staffhouse.plans.warehouse import plan_warehouse_load, run_warehouse_load, stored_counts
 from staffhouse.schema import ABSENCES, COMPANY, EMPLOYEE, EMPLOYEE_SPEC, PERFORMANCE, SPECS
 from staffhouse.session import new_run_folder
@@ -106,6 +107,22 @@ def warehouse_reload_overwrite(spark: SparkSession, landing_dir: str) -> DataFra
     return stored_counts(store, landing)
 
 
+def warehouse_load_restart(spark: SparkSession, landing_dir: str, deliveries_per_step: int = 8) -> DataFrame:
+    """Run the warehouse load in steps, stopping twice and resuming; counts per table.
+
+    The first run stops after two steps and the second after two more; the
+    third finishes.  The tables then equal one uninterrupted load.
+    """
+    landing = _landing(spark, landing_dir)
+    store = _store(spark, "warehouse-restart")
+    RestartableLoad(landing, store, deliveries_per_step).run(max_steps=2)
+    RestartableLoad(landing, store, deliveries_per_step).run(max_steps=2)
+    finished = RestartableLoad(landing, store, deliveries_per_step).run()
+    if not finished:
+        raise RuntimeError("the restartable load did not finish")
+    return stored_counts(store, landing)
+
+
 # Conformance audits -----------------------------------------------------------
 
 

@@ -41,6 +41,8 @@ def with_row_id(df: DataFrame) -> DataFrame:
     branches of a self-join.  A frame that is not a Parquet scan is first
     written to the shared folder so it becomes one.
     """
+    if ROW_ID in df.columns:
+        return df
     try:
         return df.withColumn(ROW_ID, _physical_id())
     except AnalysisException:

@@ -190,7 +190,13 @@ def _load_child(landing: Landing, spec: TableSpec, typed: dict, known_ids: DataF
     return LoadResult(spec, _finish(rows, spec))
 
 
-def load_performance(landing: Landing, employees: LoadResult) -> LoadResult:
+def _known_ids(employees: "LoadResult | DataFrame") -> DataFrame:
+    """Accepted employee ids from a load result or from a stored Employee table."""
+    table = employees.accepted if isinstance(employees, LoadResult) else employees
+    return table.select("employee_id")
+
+
+def load_performance(landing: Landing, employees: "LoadResult | DataFrame") -> LoadResult:
     """Review lines: header check, then reviews of unknown employees fail 'orphan'.
 
     NaN scores and bonuses become NULL.  Repeated lines all load.
@@ -199,11 +205,10 @@ def load_performance(landing: Landing, employees: LoadResult) -> LoadResult:
         "performance_score": nan_to_null("performance_score").alias("performance_score"),
         "performance_bonus": nan_to_null("performance_bonus").alias("performance_bonus"),
     }
-    known = employees.accepted.select("employee_id")
-    return _load_child(landing, PERFORMANCE_SPEC, typed, known)
+    return _load_child(landing, PERFORMANCE_SPEC, typed, _known_ids(employees))
 
 
-def load_absences(landing: Landing, employees: LoadResult) -> LoadResult:
+def load_absences(landing: Landing, employees: "LoadResult | DataFrame") -> LoadResult:
     """Absence lines: header check, then absences of unknown employees fail 'orphan'.
 
     The absence date is optional: a file without the column, or text that is
@@ -214,6 +219,5 @@ def load_absences(landing: Landing, employees: LoadResult) -> LoadResult:
             "absence_date"
         ),
     }
-    known = employees.accepted.select("employee_id")
-    return _load_child(landing, ABSENCES_SPEC, typed, known)
+    return _load_child(landing, ABSENCES_SPEC, typed, _known_ids(employees))
 
