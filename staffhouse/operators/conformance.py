@@ -83,17 +83,24 @@ def resolve_first_wins(rows: DataFrame, key: str, held: DataFrame | None = None)
             )
         )
     firsts = first_per_key(candidates, key, order, name="_first")
-    joined = rows.join(firsts, key, "left")
+    # Only lines that can hold a key meet the per-key table; the rest (refused
+    # lines, NULL keys) bypass the shuffle, so NULLs never pile up in one task.
+    keyed = F.col(REASON).isNull() & F.col("has_key") & F.col(key).isNotNull()
+    joined = rows.where(keyed).join(firsts, key, "left")
     first = F.col("_first")
-    duplicate = F.col("has_key") & F.col(key).isNotNull() & (first[ROW_ID] != F.col(ROW_ID))
-    joined = add_reason(joined, F.col("has_key") & F.col(key).isNull(), "key")
-    joined = add_reason(joined, duplicate, "key")
-    is_duplicate = (F.col(REASON) == F.lit("key")) & F.col(key).isNotNull()
-    return joined.select(
-        *[c for c in rows.columns],
-        F.when(is_duplicate, first["delivery_id"]).alias("kept_delivery_id"),
-        F.when(is_duplicate, first["line_no"]).alias("kept_line_no"),
+    duplicate = first[ROW_ID] != F.col(ROW_ID)
+    joined = joined.withColumn(REASON, F.when(duplicate, F.lit("key")))
+    matched = joined.select(
+        *rows.columns,
+        F.when(duplicate, first["delivery_id"]).alias("kept_delivery_id"),
+        F.when(duplicate, first["line_no"]).alias("kept_line_no"),
     )
+    others = add_reason(rows.where(~keyed), F.col("has_key") & F.col(key).isNull(), "key").select(
+        *rows.columns,
+        F.lit(None).cast("long").alias("kept_delivery_id"),
+        F.lit(None).cast("long").alias("kept_line_no"),
+    )
+    return matched.unionByName(others)
 
 
 def flag_orphans(rows: DataFrame, known_ids: DataFrame, key: str = "employee_id") -> DataFrame:
@@ -104,6 +111,8 @@ def flag_orphans(rows: DataFrame, known_ids: DataFrame, key: str = "employee_id"
     measuring it, and otherwise splits a hot key on the lines' side.
     """
     known = known_ids.select(key).withColumn("_known", F.lit(True))
-    joined = rows.join(known, key, "left")
-    joined = add_reason(joined, F.col(key).isNotNull() & F.col("_known").isNull(), "orphan")
-    return joined.drop("_known")
+    # Lines with a NULL id or an earlier reason need no lookup and skip the shuffle.
+    lookup = F.col(key).isNotNull() & F.col(REASON).isNull()
+    joined = rows.where(lookup).join(known, key, "left")
+    joined = add_reason(joined, F.col("_known").isNull(), "orphan").drop("_known")
+    return joined.select(*rows.columns).unionByName(rows.where(~lookup))

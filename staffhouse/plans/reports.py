@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffhouse.session import broadcast_if_small
+
 from staffhouse.functions import (
     day_serial_month,
     exact_mean,
@@ -428,7 +430,8 @@ def late_absence_lines(
     number of days from its absence date to the day its file arrived.
     Columns: received_year, received_month, dated_lines, late_lines, max_lag.
     """
-    arrivals = deliveries.select("delivery_id", "received_at")
+    # One row per delivered file: broadcast once its count is known to be small.
+    arrivals = broadcast_if_small(deliveries.select("delivery_id", "received_at"))
     dated = absences.where(F.col("absence_date").isNotNull()).join(arrivals, "delivery_id")
     lag = F.datediff(F.to_date("received_at"), F.col("absence_date"))
     return (
