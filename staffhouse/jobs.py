@@ -174,6 +174,12 @@ def reject_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.reject_summary(plan_warehouse_load(landing).rejects())
 
 
+def reject_trend_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Refused lines per table, reason and month of arrival."""
+    landing = _landing(spark, landing_dir)
+    return audits.reject_trend_by_month(plan_warehouse_load(landing).rejects(), landing.deliveries)
+
+
 def surrogate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Keys generated for accepted lines of files that lack the key column."""
     landing = _landing(spark, landing_dir)

@@ -34,7 +34,6 @@ from staffhouse.operators.conformance import (
     resolve_first_wins,
     too_long,
 )
-from staffhouse.operators.headers import delivery_status
 from staffhouse.operators.keys import ROW_ID, sequential_index
 from staffhouse.schema import (
     ABSENCES_SPEC,
@@ -90,12 +89,6 @@ def _finish(rows: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> Da
     return rows.select(*keep)
 
 
-def keyless_deliveries(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
-    """Deliveries with a conforming header that lacks the source key column."""
-    status = delivery_status(deliveries, spec)
-    return status.where(F.col("header_ok") & ~F.col("has_key"))
-
-
 def _number_keyless(rows: DataFrame, spec: TableSpec, lines: DataFrame, start: int | None = None) -> DataFrame:
     """Give accepted lines from key-less files the ids M+1, M+2, ... in load order.
 
