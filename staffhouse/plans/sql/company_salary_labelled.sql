@@ -6,8 +6,8 @@
   GROUP BY c.country, c.company_name
 )
 SELECT Country, Company_Name, total_employes,
-       round_even(salaire_moyen, 2) AS salaire_arrondi,
-       coalesce(regexp_replace(CAST(CAST(round_even(salaire_moyen, 2) AS DECIMAL(38,2)) AS VARCHAR),
+       CAST(round_even(CAST(CAST(salaire_moyen AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) AS salaire_arrondi,
+       coalesce(regexp_replace(CAST(CAST(round_even(CAST(CAST(salaire_moyen AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR),
                                '(\.[0-9])0$', '\1'), 'Non disponible') AS salaire_texte
 FROM headcount
 ORDER BY total_employes DESC, salaire_moyen DESC NULLS LAST, Country NULLS LAST, Company_Name NULLS LAST
