@@ -19,7 +19,7 @@ from staffhouse.sources.landing import read_landing_table
 from staffhouse.sources.warehouse import REJECTS, WarehouseStore
 from staffhouse.streaming import loads
 
-from .conftest import multiset, write_landing
+from .conftest import at, multiset, write_landing
 from .test_warehouse_edge import ABSENCES, COMPANY, DELIVERIES, EMPLOYEE, PERFORMANCE
 
 
@@ -162,3 +162,40 @@ def test_absences_and_bonus_streams_equal_batch_reports(spark, landing_dir, land
     ).awaitTermination()
     expected = reports.bonus_by_demographic(employees.accepted, one_shot.performance.accepted)
     assert multiset(spark.read.parquet(out).collect()) == multiset(expected.collect())
+
+
+def test_watermarked_months_close_and_drop_late_lines(spark, tmp_path):
+    """Made-up absences: January, then June (closing January), then a late January line."""
+    deliveries = [
+        (1, "employee.csv", "Employee", "Employee_ID;Name;Age;Sex;Marital_Status;Grade;Company_ID;Contract_Type;Hire_Date;salary", at(1)),
+        (2, "jan.csv", "Absences", "Employee_ID;Absence_Days;Absence_Date", at(2)),
+        (3, "jun.csv", "Absences", "Employee_ID;Absence_Days;Absence_Date", at(3)),
+        (4, "late.csv", "Absences", "Employee_ID;Absence_Days;Absence_Date", at(4)),
+        (5, "dec.csv", "Absences", "Employee_ID;Absence_Days;Absence_Date", at(5)),
+    ]
+    employees = [(1, "solo", "40", "Male", "Single", "3", 1, "Contract", "1/1/2010 0:00", "100", 1, 1)]
+    absences = [
+        (1, 2, "2025-01-10", 2, 1),
+        (1, 3, "2025-01-20", 2, 2),
+        (1, 5, "2025-06-01", 3, 1),
+        (1, 7, "2025-01-30", 4, 1),
+        (1, 1, "2025-12-01", 5, 1),
+    ]
+    folder = str(tmp_path / "landing")
+    landing = write_landing(
+        spark, folder, {"deliveries": deliveries, "employee": employees, "absences": absences}
+    )
+    incoming = str(tmp_path / "in")
+    files = _feed(spark, folder, "absences", incoming)
+    out = str(tmp_path / "final")
+    employees_loaded = plan_warehouse_load(landing).employee
+    for i in range(len(files)):
+        _release(files, incoming, i, i + 1)
+        loads.start_absences_watermarked(
+            spark, incoming, landing.deliveries, employees_loaded, out, str(tmp_path / "ckpt"),
+            allowed_lateness="62 days",
+        ).awaitTermination()
+    final = {(r["absence_month"].isoformat(), r["total_absence"], r["lines"]) for r in spark.read.parquet(out).collect()}
+    # January closed when June arrived; the late January line came after and is dropped.
+    # June closed when December arrived; December is still open.
+    assert final == {("2025-01-01", 5, 2), ("2025-06-01", 5, 1)}
