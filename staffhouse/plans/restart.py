@@ -57,18 +57,22 @@ def plan_steps(landing: Landing, deliveries_per_step: int) -> DataFrame:
 
 
 def _step_lines(landing: Landing, steps: DataFrame, table_name: str, step: int, last: int) -> DataFrame:
-    """Landing lines of one step; the last step also takes lines of unplanned deliveries."""
+    """Landing lines of one step; the last step also takes lines of unplanned deliveries.
+
+    A step names at most ``deliveries_per_step`` files, so its ids are fetched
+    and filtered with ``IN``, which reaches the Parquet scan and skips row
+    groups of other deliveries.
+    """
     lines = landing.lines(table_name)
     if SPECS[table_name].key:
-        # Physical row ids come from the scan, before the join hides them.
+        # Physical row ids come from the scan, before any join hides them.
         lines = with_row_id(lines)
     planned = steps.where(F.col("table_name") == table_name)
-    bound = landing.delivery_count
     if step < last:
-        chosen = planned.where(F.col("step") == step).select("delivery_id")
-        return lines.join(broadcast_if_small(chosen, rows=bound), "delivery_id", "left_semi")
+        ids = [r["delivery_id"] for r in planned.where(F.col("step") == step).select("delivery_id").collect()]
+        return lines.where(F.col("delivery_id").isin(ids))
     earlier = planned.where(F.col("step") < step).select("delivery_id")
-    return lines.join(broadcast_if_small(earlier, rows=bound), "delivery_id", "left_anti")
+    return lines.join(broadcast_if_small(earlier, rows=landing.delivery_count), "delivery_id", "left_anti")
 
 
 class RestartableLoad:
@@ -84,6 +88,14 @@ class RestartableLoad:
         self.last = {r["table_name"]: r["last"] for r in self.steps.groupBy("table_name").agg(F.max("step").alias("last")).collect()}
         self.profile = delivery_profile(landing.deliveries)
         self.spark = spark
+        self._tops: dict[str, int] = {}
+
+    def _top(self, table_name: str) -> int:
+        """Largest source key in the landing table, computed once per run."""
+        if table_name not in self._tops:
+            key = SPECS[table_name].key
+            self._tops[table_name] = self.landing.lines(table_name).agg(F.max(key)).first()[0] or 0
+        return self._tops[table_name]
 
     def _done(self) -> set[tuple[str, int]]:
         if not self.store.exists(PROGRESS):
@@ -97,7 +109,7 @@ class RestartableLoad:
 
     def _keyed(self, table_name: str, step: int, lines: DataFrame, loader):
         key = SPECS[table_name].key
-        top = self.landing.lines(table_name).agg(F.max(key)).first()[0] or 0
+        top = self._top(table_name)
         earlier = self._earlier(table_name, step)
         held, key_start = None, top + 1
         if earlier is not None:
