@@ -221,7 +221,9 @@ def redelivered_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _employees_and_companies(landing: Landing) -> tuple[DataFrame, DataFrame]:
-    return load_employee(landing).accepted, load_company(landing).accepted
+    """Accepted employees and companies for reports that never read employee ids."""
+    employees = load_employee(landing, number_keyless=False).accepted
+    return employees, load_company(landing).accepted
 
 
 def company_headcount_salary(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -259,8 +261,8 @@ def report_text_export(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _hiring(landing_dir: str, spark: SparkSession, report) -> DataFrame:
     landing = _landing(spark, landing_dir)
-    companies = load_company(landing).accepted
-    return report(load_employee(landing).accepted, companies, hiring_company_name(companies))
+    employees, companies = _employees_and_companies(landing)
+    return report(employees, companies, hiring_company_name(companies))
 
 
 def hires_in_period(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -286,7 +288,7 @@ def hires_grouped_count(spark: SparkSession, landing_dir: str) -> DataFrame:
 def hires_by_company_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Hires per company and calendar month."""
     landing = _landing(spark, landing_dir)
-    return reports.hires_by_company_month(load_employee(landing).accepted)
+    return reports.hires_by_company_month(load_employee(landing, number_keyless=False).accepted)
 
 
 def _employees_and_reviews(landing: Landing) -> tuple[DataFrame, DataFrame]:

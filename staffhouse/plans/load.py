@@ -110,13 +110,13 @@ def _number_keyless(rows: DataFrame, spec: TableSpec, lines: DataFrame, start: i
 
 
 def _load_keyed(
-    landing: Landing, spec: TableSpec, checks, typed, extra=(), held=None, key_start=None
+    landing: Landing, spec: TableSpec, checks, typed, extra=(), held=None, key_start=None, number_keyless=True
 ) -> LoadResult:
     lines = landing.lines(spec.name)
     rows = attach_delivery(lines, landing.deliveries, spec, landing.delivery_count)
     for failed, reason in checks(rows):
         rows = add_reason(rows, failed, reason)
-    if landing.has_keyless_files(spec.name):
+    if landing.has_keyless_files(spec.name) and number_keyless:
         keyless = F.col(REASON).isNull() & ~F.col("has_key")
         numbered = _number_keyless(rows.where(keyless), spec, lines, key_start)
         rows = resolve_first_wins(rows.where(~keyless), spec.key, held).unionByName(numbered)
@@ -158,12 +158,20 @@ def employee_typed_columns() -> dict:
     }
 
 
-def load_employee(landing: Landing, held: DataFrame | None = None, key_start: int | None = None) -> LoadResult:
+def load_employee(
+    landing: Landing,
+    held: DataFrame | None = None,
+    key_start: int | None = None,
+    number_keyless: bool = True,
+) -> LoadResult:
     """Employee lines: header, type, length, then first-wins key checks.
 
     Ages and salaries become integers; day-first hire text becomes a date
     (``hire_instant`` keeps the time of day).  Bad hire text gives NULL and
     the line stays.  ``held`` and ``key_start`` as for ``load_company``.
+    With ``number_keyless=False`` lines of files without a key column keep
+    a NULL id: the same rows are accepted, without the ordering pass that
+    numbers them.  Only for results that never look at employee ids.
     """
     return _load_keyed(
         landing,
@@ -173,6 +181,7 @@ def load_employee(landing: Landing, held: DataFrame | None = None, key_start: in
         extra=("hire_instant",),
         held=held,
         key_start=key_start,
+        number_keyless=number_keyless,
     )
 
 
