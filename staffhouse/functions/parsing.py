@@ -41,7 +41,7 @@ def whole_number(c: Column | str) -> Column:
     Values outside the int range are NULL as well.
     """
     c = _col(c)
-    digits = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
+    digits = F.substring_index(c, ".", 1)
     return F.when(c.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("int"))
 
 
@@ -57,18 +57,19 @@ def parse_hire_instant(c: Column | str) -> Column:
     No time zone applies, so no daylight-saving gap can shift the value.
     """
     c = _col(c)
+    parts = F.split(c, "[/ :]", 5)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, HIRE_INSTANT_PATTERN, i).cast("int")
+        return parts.getItem(i).cast("int")
 
     return F.when(
         c.rlike(HIRE_INSTANT_PATTERN),
         F.try_make_timestamp_ntz(
-            years=part(3),
-            months=part(2),
-            days=part(1),
-            hours=part(4),
-            mins=part(5),
+            years=part(2),
+            months=part(1),
+            days=part(0),
+            hours=part(3),
+            mins=part(4),
             secs=F.lit(0),
         ),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.functions import (
-    bad_whole_number,
+    is_missing_text,
     nan_to_null,
     parse_hire_instant,
     parse_iso_date,
@@ -110,10 +110,20 @@ def _number_keyless(rows: DataFrame, spec: TableSpec, lines: DataFrame, start: i
 
 
 def _load_keyed(
-    landing: Landing, spec: TableSpec, checks, typed, extra=(), held=None, key_start=None, number_keyless=True
+    landing: Landing,
+    spec: TableSpec,
+    checks,
+    typed,
+    extra=(),
+    held=None,
+    key_start=None,
+    number_keyless=True,
+    prepare=None,
 ) -> LoadResult:
     lines = landing.lines(spec.name)
     rows = attach_delivery(lines, landing.deliveries, spec, landing.delivery_count)
+    if prepare is not None:
+        rows = prepare(rows)
     for failed, reason in checks(rows):
         rows = add_reason(rows, failed, reason)
     if landing.has_keyless_files(spec.name) and number_keyless:
@@ -140,21 +150,33 @@ def load_company(landing: Landing, held: DataFrame | None = None, key_start: int
     return _load_keyed(landing, COMPANY_SPEC, checks, typed={}, held=held, key_start=key_start)
 
 
+def _with_employee_values(rows: DataFrame) -> DataFrame:
+    """Read age, salary and the hire instant once; the checks and the typed columns reuse them."""
+    return rows.select(
+        "*",
+        whole_number("age").alias("_age"),
+        whole_number("salary").alias("_salary"),
+        parse_hire_instant("hire_date").alias("_hire"),
+    )
+
+
 def employee_checks(rows: DataFrame):
     """Type and length checks of employee lines, in the order they apply."""
+    bad_age = ~is_missing_text("age") & F.col("_age").isNull()
+    bad_salary = ~is_missing_text("salary") & F.col("_salary").isNull()
     return [
-        (bad_whole_number("age") | bad_whole_number("salary"), "type"),
+        (bad_age | bad_salary, "type"),
         (too_long(EMPLOYEE_SPEC), "length"),
     ]
 
 
 def employee_typed_columns() -> dict:
-    """Typed employee columns computed from landing text."""
+    """Typed employee columns, from the values read by ``_with_employee_values``."""
     return {
-        "age": whole_number("age").alias("age"),
-        "salary": whole_number("salary").alias("salary"),
-        "hire_instant": parse_hire_instant("hire_date").alias("hire_instant"),
-        "hire_date": F.to_date(parse_hire_instant("hire_date")).alias("hire_date"),
+        "age": F.col("_age").alias("age"),
+        "salary": F.col("_salary").alias("salary"),
+        "hire_instant": F.col("_hire").alias("hire_instant"),
+        "hire_date": F.to_date("_hire").alias("hire_date"),
     }
 
 
@@ -182,6 +204,7 @@ def load_employee(
         held=held,
         key_start=key_start,
         number_keyless=number_keyless,
+        prepare=_with_employee_values,
     )
 
 
