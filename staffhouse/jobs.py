@@ -374,6 +374,11 @@ def absences_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.absences_by_month(_absences(_landing(spark, landing_dir)))
 
 
+def absences_by_year_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Absence days and lines per calendar year and month of the absence date."""
+    return reports.absences_by_year_month(_absences(_landing(spark, landing_dir)))
+
+
 def absences_by_serial_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Absence totals by the month of the day count read as a day serial."""
     return reports.absences_by_serial_month(_absences(_landing(spark, landing_dir)))

@@ -358,6 +358,26 @@ def absences_by_month(absences: DataFrame) -> DataFrame:
     return _absence_totals(absences, F.month("absence_date"))
 
 
+def absences_by_year_month(absences: DataFrame) -> DataFrame:
+    """Total absence days and lines per calendar year and month of the absence date.
+
+    Years stay apart, so the totals are the final values a watermarked stream
+    closes month by month; undated lines are left out.
+    Columns: absence_year, absence_month, total_absence, lines.
+    """
+    dated = absences.where(F.col("absence_date").isNotNull())
+    return (
+        dated.groupBy(
+            F.year("absence_date").alias("absence_year"), F.month("absence_date").alias("absence_month")
+        )
+        .agg(
+            F.sum(F.col("absence_days").cast("long")).alias("total_absence"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+        .orderBy("absence_year", "absence_month")
+    )
+
+
 def absences_by_serial_month(absences: DataFrame) -> DataFrame:
     """Absence totals grouped by the month of the day count read as a day serial.
 
