@@ -56,10 +56,9 @@ def _write_load(store: WarehouseStore, result: LoadResult) -> DataFrame:
     return store.read(result.spec.name).select(*_columns(result))
 
 
-def hiring_company_name(companies: DataFrame, company_id: int = HIRING_COMPANY_ID) -> str | None:
-    """Name of the accepted company with ``company_id`` (one value)."""
-    row = companies.where(F.col("company_id") == company_id).select("company_name").first()
-    return row["company_name"] if row else None
+def hiring_company_name(companies: DataFrame, company_id: int = HIRING_COMPANY_ID) -> DataFrame:
+    """The name of the accepted company with ``company_id``, as a one-column frame."""
+    return companies.where(F.col("company_id") == company_id).select("company_name")
 
 
 # Loads ------------------------------------------------------------------------

@@ -147,11 +147,20 @@ def report_text_lines(labelled_report: DataFrame) -> DataFrame:
 # Hiring -----------------------------------------------------------------------
 
 
-def _companies_named(companies: DataFrame, company_name: str) -> DataFrame:
+def _companies_named(companies: DataFrame, company_name: "str | DataFrame") -> DataFrame:
+    """Ids of every company named exactly ``company_name``.
+
+    ``company_name`` is a name, or a frame whose ``company_name`` column holds
+    the wanted names (for instance the name of one company id), matched
+    without bringing it to the driver.
+    """
+    if isinstance(company_name, DataFrame):
+        wanted = company_name.select("company_name").where(F.col("company_name").isNotNull()).distinct()
+        return companies.join(wanted, "company_name", "left_semi").select("company_id")
     return companies.where(F.col("company_name") == F.lit(company_name)).select("company_id")
 
 
-def _hires_at(employees: DataFrame, companies: DataFrame, company_name: str) -> DataFrame:
+def _hires_at(employees: DataFrame, companies: DataFrame, company_name: "str | DataFrame") -> DataFrame:
     """Employees of every company named exactly ``company_name``."""
     return employees.join(_companies_named(companies, company_name), "company_id", "left_semi")
 

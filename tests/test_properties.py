@@ -59,3 +59,20 @@ def test_case_insensitive_report_ignores_case_changes(odd_landing):
     base = reports.company_headcount_salary(employees, companies, ignore_case=True)
     changed = reports.company_headcount_salary(employees, shouted, ignore_case=True)
     assert multiset(base.collect()) == multiset(changed.collect())
+
+
+def test_report_suite_stores_all_five_reports(spark, data_dir):
+    from staffhouse import jobs
+
+    sample = f"{data_dir}/sf0.001"
+    outcome = {r["report_name"]: (r["succeeded"], r["row_count"]) for r in jobs.report_suite(spark, sample).collect()}
+    assert set(outcome) == {
+        "company_headcount_salary",
+        "hires_in_period",
+        "bonus_by_demographic",
+        "bonus_listing",
+        "absences_by_month",
+    }
+    for name, (succeeded, rows) in outcome.items():
+        assert succeeded
+        assert rows == getattr(jobs, name)(spark, sample).count()
