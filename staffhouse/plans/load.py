@@ -120,6 +120,11 @@ def _load_keyed(
     number_keyless=True,
     prepare=None,
 ) -> LoadResult:
+    """Shared plan of the keyed tables: delivery tags, row checks, key rule, typing.
+
+    Lines of key-less files take no part in the key check; when such files
+    exist they are numbered separately and joined back by a union.
+    """
     lines = landing.lines(spec.name)
     rows = attach_delivery(lines, landing.deliveries, spec, landing.delivery_count)
     if prepare is not None:
