@@ -1,0 +1 @@
+"""Reusable DataFrame operators: header checks, conformance checks, keys, numbering, nesting."""

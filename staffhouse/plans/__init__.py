@@ -1,0 +1 @@
+"""Load plans, reports and audits built from the operators."""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 # Settings that suit the warehouse jobs: adaptive execution re-plans joins and
 # splits skewed partitions at run time, and all time handling is zone-less.
+# Batch jobs run without the web UI.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

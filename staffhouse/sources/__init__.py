@@ -1,0 +1 @@
+"""Source and sink connectors: landing zone, delivered files, warehouse store, documents, JDBC, text."""

@@ -1,0 +1 @@
+"""Continuous loads on Structured Streaming."""
