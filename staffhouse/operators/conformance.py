@@ -79,7 +79,7 @@ def resolve_first_wins(rows: DataFrame, key: str, held: DataFrame | None = None)
                 earliest.alias("received_at"),
                 "delivery_id",
                 "line_no",
-                F.struct(F.lit("").alias("file"), F.lit(-1).cast("long").alias("row")).alias(ROW_ID),
+                F.struct(F.lit(0).cast("long").alias("file"), F.lit(-1).cast("long").alias("row")).alias(ROW_ID),
             )
         )
     firsts = first_per_key(candidates, key, order, name="_first")

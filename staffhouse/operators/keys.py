@@ -23,17 +23,19 @@ _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 ROW_ID = "_row_id"
-ROW_ID_TYPE = "struct<file:string,row:bigint>"
+ROW_ID_TYPE = "struct<file:bigint,row:bigint>"
 
 
 def _physical_id() -> Column:
+    # The file is named by a 64-bit hash of its path: two longs per row travel
+    # through the key-check shuffle instead of a path string.
     return F.struct(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+        F.xxhash64(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row")
     )
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Tag each physical row with its file and row position.
+    """Tag each physical row with its file (hashed) and row position.
 
     Identical copies of a line get distinct ids, which lets exactly one copy
     win a key.  The id comes from the Parquet scan itself, so every read of
