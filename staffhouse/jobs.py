@@ -189,7 +189,8 @@ def surrogate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 def child_key_remap(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Renumber accepted employees in load order and rewrite reviews and absences."""
     landing = _landing(spark, landing_dir)
-    employee = load_employee(landing)
+    # Evaluated once: the key map and both children's checks read it.
+    employee = load_employee(landing).materialized()
     key_map = audits.employee_key_map(employee)
     store = _store(spark, "key-remap")
     store.write(key_map, "employee_key_map")
