@@ -9,6 +9,7 @@ shared ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,14 @@ def _columns(result: LoadResult) -> list[str]:
 
 
 def _write_load(store: WarehouseStore, result: LoadResult) -> DataFrame:
-    """Write one table load and its rejects; return the stored table's columns."""
-    store.write(result.accepted, result.spec.name)
-    store.write(result.rejects, REJECTS)
+    """Write one table load and its rejects as concurrent jobs; return the stored table's columns."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(store.write, result.accepted, result.spec.name),
+            pool.submit(store.write, result.rejects, REJECTS),
+        ]
+        for write in writes:
+            write.result()
     return store.read(result.spec.name).select(*_columns(result))
 
 
