@@ -25,6 +25,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and split settings sized to the data a job reads.
+
+    Aims at partitions of about ``target_partition_bytes`` and at least two
+    tasks per core; adaptive execution coalesces what turns out smaller.  For
+    100 TB on 8000 cores this gives about 400k shuffle partitions, for a few
+    gigabytes on a laptop the core-bound minimum.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = max(2 * cores, by_size)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "staffhouse",

@@ -33,3 +33,13 @@ def test_broadcast_only_within_the_counted_bound(spark):
     unmarked = broadcast_if_small(small, rows=1000, max_rows=100)
     plan = unmarked.join(spark.range(1000), "id")._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" not in plan.lower()
+
+
+def test_sized_conf_scales_with_input():
+    from staffhouse.session import sized_conf
+
+    small = sized_conf(2 << 30, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    large = sized_conf(100 << 40, cores=8000)
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
