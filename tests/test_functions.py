@@ -143,3 +143,39 @@ def test_display_rounding_and_label(spark):
         (2.68, "2.68"),
         (None, "Non disponible"),
     ]
+
+
+def python_hire_instant(text):
+    match = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})", text or "")
+    if not match:
+        return None
+    d, m, y, hh, mm = (int(g) for g in match.groups())
+    try:
+        return dt.datetime(y, m, d, hh, mm)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(0, 35),
+            st.integers(0, 14),
+            st.integers(1990, 2030),
+            st.integers(0, 25),
+            st.integers(0, 61),
+            st.booleans(),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_hire_instant_matches_reference_rule(spark, parts):
+    texts = [
+        (f"{d:02d}/{m:02d}/{y} {h:02d}:{mi:02d}" if pad else f"{d}/{m}/{y} {h}:{mi}")
+        for d, m, y, h, mi, pad in parts
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r["t"] for r in df.select(parse_hire_instant("v").alias("t")).collect()]
+    assert got == [python_hire_instant(t) for t in texts]
