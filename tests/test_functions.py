@@ -179,3 +179,21 @@ def test_hire_instant_matches_reference_rule(spark, parts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r["t"] for r in df.select(parse_hire_instant("v").alias("t")).collect()]
     assert got == [python_hire_instant(t) for t in texts]
+
+
+def python_iso_date(text):
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text or ""):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32)), min_size=1, max_size=25))
+def test_iso_date_matches_reference_rule(spark, parts):
+    texts = [f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in parts]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r["d"] for r in df.select(parse_iso_date("v").alias("d")).collect()]
+    assert got == [python_iso_date(t) for t in texts]
