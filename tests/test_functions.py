@@ -197,3 +197,33 @@ def test_iso_date_matches_reference_rule(spark, parts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r["d"] for r in df.select(parse_iso_date("v").alias("d")).collect()]
     assert got == [python_iso_date(t) for t in texts]
+
+
+def test_header_conformance_matches_set_rule(spark):
+    import random
+
+    from staffhouse.operators.headers import header_conformance
+    from staffhouse.schema import SPECS
+
+    rng = random.Random(7)
+    rows, expected = [], {}
+    for i in range(200):
+        target = rng.choice(list(SPECS))
+        spec = SPECS[target]
+        names = [n for n in spec.header if rng.random() > 0.15]
+        if rng.random() < 0.2:
+            names.append(rng.choice(["Department", "SALARY", "employee_id", ""]))
+        if names and rng.random() < 0.1:
+            names[0] = names[0].upper()
+        rng.shuffle(names)
+        header = ";".join(names)
+        rows.append((i, "f.csv", target, header, None))
+        got_names = set(header.split(";"))
+        missing = sorted(set(spec.required) - got_names)
+        extra = sorted(got_names - set(spec.header))
+        expected[i] = (not missing and not extra, missing, extra)
+    deliveries = spark.createDataFrame(
+        rows, "delivery_id long, batch_file string, target string, header string, received_at timestamp_ntz"
+    )
+    got = {r["delivery_id"]: (r["accepted"], r["missing"], r["extra"]) for r in header_conformance(deliveries).collect()}
+    assert got == expected
