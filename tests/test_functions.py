@@ -227,3 +227,22 @@ def test_header_conformance_matches_set_rule(spark):
     )
     got = {r["delivery_id"]: (r["accepted"], r["missing"], r["extra"]) for r in header_conformance(deliveries).collect()}
     assert got == expected
+
+
+def test_lengths_count_characters_not_bytes(spark):
+    from staffhouse.plans.audits import length_check
+    from staffhouse.schema import LANDING_SCHEMAS
+
+    # Made-up names: accents and four-byte characters count once each.
+    company = spark.createDataFrame(
+        [
+            (1, "é" * 100, "Chile", 1, 1),
+            (2, "é" * 101, "Chile", 1, 2),
+            (3, "\U0001F600" * 100, "Chile", 1, 3),
+            (4, "\U0001F600" * 101, " " * 101, 1, 4),
+        ],
+        LANDING_SCHEMAS["company"],
+    )
+    employee = spark.createDataFrame([], LANDING_SCHEMAS["employee"])
+    got = sorted((r["line_no"], r["column_name"], r["char_length"]) for r in length_check(company, employee).collect())
+    assert got == [(2, "company_name", 101), (4, "company_name", 101), (4, "country", 101)]
