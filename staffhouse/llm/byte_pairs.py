@@ -11,67 +11,78 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import StructType
 
 # How byte-level tokenizers split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_NO_PAIR = 1 << 60
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 250_000
+_ROWS_AT_A_TIME = 128
+# A leaf of the tree holds the rank of a pair above its place, so the least leaf is the
+# leftmost pair of the lowest rank.
+_PLACE_BITS = 40
+_NO_PAIR = 1 << 80
 
 
-def merge_pairs(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+def pair_key(left: int, right: int) -> int:
+    """Two token ids as one number."""
+    return left << 32 | right
+
+
+def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
     """Merge the leftmost pair of the lowest rank until no pair can merge.
 
-    ``merges`` maps a pair of ids to (rank, merged id).
+    ``ranks`` maps the ``pair_key`` of two ids to their rank, ``merged`` a rank to the new id.
     """
-    count = len(symbols)
-    if count < 2:
+    count = len(symbols) - 1
+    if count < 1:
         return symbols
     symbols = [*symbols]
-    before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-    leaves = 1 << (count - 2).bit_length()
-    tree = [_NO_PAIR] * (2 * leaves)
+    before, after = list(range(-1, count)), list(range(1, count + 2))
+    rank_of = ranks.get
+
+    def leaf(left: int) -> int:
+        if (right := after[left]) > count:
+            return _NO_PAIR
+        rank = rank_of(symbols[left] << 32 | symbols[right])
+        return _NO_PAIR if rank is None else rank << _PLACE_BITS | left
 
-    def rank(left: int) -> int:
-        right = after[left]
-        return merges.get((symbols[left], symbols[right]), (_NO_PAIR,))[0] if right < count else _NO_PAIR
+    tree = [_NO_PAIR] * count + [leaf(place) for place in range(count)]
+    for node in range(count - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
     def update(place: int, value: int) -> None:
-        node = place + leaves
+        node = place + count
         tree[node] = value
         while node > 1:
+            if tree[node ^ 1] < value:
+                value = tree[node ^ 1]
             node >>= 1
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    for place in range(count - 1):
-        tree[leaves + place] = rank(place)
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+            if tree[node] == value:
+                return
+            tree[node] = value
 
-    while (lowest := tree[1]) < _NO_PAIR:
-        node = 1
-        while node < leaves:
-            node = 2 * node + (tree[2 * node] != lowest)
-        left = node - leaves
+    while (least := tree[1]) < _NO_PAIR:
+        left = least & ((1 << _PLACE_BITS) - 1)
         gone = after[left]
-        symbols[left] = merges[symbols[left], symbols[gone]][1]
+        symbols[left] = merged[least >> _PLACE_BITS]
         symbols[gone] = -1
         after[left] = after[gone]
-        if after[gone] < count:
+        if after[gone] <= count:
             before[after[gone]] = left
-        if gone < leaves:
+        if gone < count:
             update(gone, _NO_PAIR)
-        update(left, rank(left))
-        if before[left] >= 0:
-            update(before[left], rank(before[left]))
+        update(left, leaf(left))
+        if left:
+            update(before[left], leaf(before[left]))
     return [symbol for symbol in symbols if symbol >= 0]
 
 
@@ -83,16 +94,20 @@ def _byte_letters() -> list[str]:
 
 
 class _Words(dict):
-    """The ids of each word as packed bytes, worked out when first asked for."""
+    """The ids of each word as packed bytes, worked out when first asked for.
+
+    When it is full, the words asked for since the last time stay within reach.
+    """
 
     def __init__(self, encode):
-        self._encode = encode
+        self._encode, self._older = encode, {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        ids = self._encode(word)
+        ids = self._older.get(word) or self._encode(word)
         if len(word) < 100:
+            if len(self) >= _REMEMBERED_WORDS // 2:
+                self._older = dict(self)
+                self.clear()
             self[word] = ids
         return ids
 
@@ -111,9 +126,10 @@ class BytePairTokenizer:
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
         self._byte_ids = [vocabulary[letter] for letter in letters]
         pairs = (merge if isinstance(merge, list) else merge.split(" ") for merge in spec["model"]["merges"])
-        self._merges = {
-            (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
-            for rank, (left, right) in enumerate(pairs)
+        pairs = [(left, right) for left, right in pairs]
+        self._merged = [vocabulary[left + right] for left, right in pairs]
+        self._ranks = {
+            pair_key(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)
         }
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         contents = sorted(self._special, key=len, reverse=True)
@@ -124,8 +140,8 @@ class BytePairTokenizer:
         self._words = _Words(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
-        ids = merge_pairs([self._byte_ids[byte] for byte in word.encode()], self._merges)
-        return np.array(ids, "<u4").tobytes()
+        ids = merge_pairs([self._byte_ids[byte] for byte in word.encode()], self._ranks, self._merged)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """A special token's own text gives that token; a null text gives no ids."""
@@ -148,43 +164,35 @@ def _tokenizer(path: str) -> BytePairTokenizer:
     return BytePairTokenizer(path)
 
 
-def encode_text(text: Column, tokenizer: str) -> Column:
-    """Token ids of a text column, packed as little-endian unsigned 32-bit integers.
-
-    ``tokenizer`` is the path of the tokenizer file, which every executor must have.
-    """
-
-    @F.pandas_udf(BinaryType())
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([_tokenizer(tokenizer).encode(value) for value in batch], dtype=object)
-
-    return encode(text)
-
-
-def decode_ids(ids: Column, tokenizer: str) -> Column:
-    """The text that packed token ids stand for."""
-
-    @F.pandas_udf(StringType())
-    def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in packed:
-            yield pd.Series([_tokenizer(tokenizer).decode(value) for value in batch], dtype=object)
-
-    return decode(ids)
-
-
 def tokenize_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``token_ids`` (packed), ``n_tokens`` and ``decoded``, which replace columns so named.
+    """Add ``token_ids``, ``n_tokens`` and ``decoded``, which replace columns so named.
 
-    A null or empty text has no tokens and decodes to an empty text.
+    ``tokenizer`` is the path of the tokenizer file, which every executor must have.
+    Token ids are packed as little-endian unsigned 32-bit integers, and ``decoded`` is
+    the text that they stand for.  A null or empty text has no tokens and decodes to an
+    empty text.
     """
-    encoded = documents.withColumn("token_ids", encode_text(F.col("text"), tokenizer))
-    return encoded.withColumns(
-        {
-            "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-            "decoded": decode_ids(F.col("token_ids"), tokenizer),
-        }
-    )
+    documents = documents.drop("token_ids", "n_tokens", "decoded")
+    place = documents.columns.index("text")
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _tokenizer(tokenizer)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
+                part = batch.slice(start, _ROWS_AT_A_TIME)
+                ids = [coder.encode(text) for text in part.column(place).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *part.columns,
+                        pa.array(ids, pa.binary()),
+                        pa.array([len(packed) // 4 for packed in ids], pa.int64()),
+                        pa.array([coder.decode(packed) for packed in ids], pa.string()),
+                    ],
+                    names=[*part.schema.names, "token_ids", "n_tokens", "decoded"],
+                )
+
+    schema = StructType([*documents.schema.fields]).add("token_ids", "binary").add("n_tokens", "long")
+    return documents.mapInArrow(tokenize, schema.add("decoded", "string"))
 
 
 def default_tokenizer() -> str:
