@@ -12,14 +12,16 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end with \z because $ would also match before a final line break.
+
 # A whole number as text: optional sign, digits, optional fraction of zeros.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 # Day-first hire instants: d/M/yyyy H:m, each field but the year one or two digits.
-HIRE_INSTANT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+HIRE_INSTANT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Calendar dates written yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 # Day 0 of the day-serial calendar used by desktop databases.
 DAY_SERIAL_EPOCH = dt.date(1899, 12, 30)

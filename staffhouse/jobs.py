@@ -320,6 +320,12 @@ def bonus_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.bonus_listing(employees, reviews)
 
 
+def bonus_listing_named(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every review with its employee's name, sex, age and grade, highest bonus first."""
+    employees, reviews = _employees_and_reviews(_landing(spark, landing_dir))
+    return reports.bonus_listing_named(employees, reviews)
+
+
 def bonus_by_company(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Review count, mean and largest bonus per company."""
     landing = _landing(spark, landing_dir)

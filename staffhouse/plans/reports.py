@@ -321,6 +321,23 @@ def bonus_listing(employees: DataFrame, reviews: DataFrame) -> DataFrame:
     ).orderBy(_desc_nulls_last("Performance_Bonus"), F.col("Employee_ID").asc())
 
 
+def bonus_listing_named(employees: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every review under its employee's name, highest bonus first.
+
+    No limit.  Columns: Employee Name, Sex, Age, Grade, Performance Bonus.
+    """
+    joined = reviews.where(F.col("employee_id").isNotNull()).join(
+        employees.select("employee_id", "name", "sex", "age", "grade"), "employee_id"
+    )
+    return joined.orderBy(_desc_nulls_last("performance_bonus"), F.col("employee_id").asc()).select(
+        F.col("name").alias("Employee Name"),
+        F.col("sex").alias("Sex"),
+        F.col("age").alias("Age"),
+        F.col("grade").alias("Grade"),
+        F.col("performance_bonus").alias("Performance Bonus"),
+    )
+
+
 def bonus_by_company(reviews: DataFrame, employees: DataFrame, companies: DataFrame) -> DataFrame:
     """Review count, mean and largest bonus per company.
 

@@ -18,6 +18,8 @@ those of one uninterrupted load.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -40,20 +42,23 @@ STEP = "_step"
 
 
 def plan_steps(landing: Landing, deliveries_per_step: int) -> DataFrame:
-    """Assign each delivery to a step of its target table, in load order.
+    """Assign each delivery that has lines in a table to a step of that table, in load order.
 
-    One row per delivery of a known target: table_name, delivery_id, step.
-    The ranking runs over the deliveries table (one row per file).
+    One row per table and delivery: table_name, delivery_id, step.  A delivery
+    counts for every table that holds lines of it, whatever its target says, so
+    the first line of a key is the same for any step size.
     """
-    order = Window.partitionBy("target").orderBy("received_at", "delivery_id")
-    return (
-        landing.deliveries.where(F.col("target").isin(*SPECS))
-        .select(
-            F.col("target").alias("table_name"),
-            "delivery_id",
-            F.floor((F.row_number().over(order) - 1) / deliveries_per_step).cast("int").alias("step"),
-        )
+    arrivals = landing.deliveries.select("delivery_id", "received_at")
+    used = reduce(
+        DataFrame.unionByName,
+        [
+            landing.lines(name).select(F.lit(name).alias("table_name"), "delivery_id").distinct()
+            for name in SPECS
+        ],
     )
+    order = Window.partitionBy("table_name").orderBy("received_at", "delivery_id")
+    step = F.floor((F.row_number().over(order) - 1) / deliveries_per_step).cast("int")
+    return used.join(arrivals, "delivery_id").select("table_name", "delivery_id", step.alias("step"))
 
 
 def _step_lines(landing: Landing, steps: DataFrame, table_name: str, step: int, last: int) -> DataFrame:

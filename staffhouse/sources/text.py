@@ -16,7 +16,15 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
-    """Lines of a text export, with the part file each came from."""
-    return spark.read.text(path).select(
-        F.col("value").alias(column), F.col("_metadata.file_name").alias("file_name")
+    """Lines of a text export in the order they were written, with the part file each came from."""
+    return (
+        spark.read.text(path)
+        .select(
+            F.col("value").alias(column),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_line"),
+        )
+        .orderBy("file_name", "_block", "_line")
+        .drop("_block", "_line")
     )

@@ -26,15 +26,19 @@ class WarehouseStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether a write of the table, or of one of its partitions, was ever completed.
+
+        A write that was stopped leaves a folder without Spark's success marker.
+        """
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        markers = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{{_SUCCESS,*/_SUCCESS}}")
+        fs = markers.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.globStatus(markers))
 
     def ensure(self, name: str, schema: T.StructType) -> None:
         """Create ``name`` as an empty table with ``schema`` unless it exists."""
         if not self.exists(name):
-            self.spark.createDataFrame([], schema).write.parquet(self.path(name))
+            self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, mode: str = "append") -> None:
         if mode not in ("append", "overwrite"):
