@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staffhouse.operators.headers import delivery_status
 from staffhouse.operators.keys import ROW_ID, ROW_ID_TYPE, first_per_key, with_row_id
 from staffhouse.schema import TableSpec
-from staffhouse.session import broadcast_if_small
+from staffhouse.session import broadcast_if_small, materialize
 
 REASON = "reason"
 
@@ -82,25 +82,44 @@ def resolve_first_wins(rows: DataFrame, key: str, held: DataFrame | None = None)
                 F.struct(F.lit(0).cast("long").alias("file"), F.lit(-1).cast("long").alias("row")).alias(ROW_ID),
             )
         )
-    firsts = first_per_key(candidates, key, order, name="_first")
-    # Only lines that can hold a key meet the per-key table; the rest (refused
-    # lines, NULL keys) bypass the shuffle, so NULLs never pile up in one task.
-    keyed = F.col(REASON).isNull() & F.col("has_key") & F.col(key).isNotNull()
-    joined = rows.where(keyed).join(firsts, key, "left")
+    # Few keys are held by more than one line.  Written out, that table is measured
+    # before the join, which can then broadcast it or split a hot key.
+    repeated = materialize(first_per_key(candidates, key, order, name="_first", repeated=True), "repeated-keys")
+    holds = F.col(REASON).isNull() & F.col("has_key") & F.col(key).isNotNull()
+    joined = _look_up(rows, holds, key, repeated)
     first = F.col("_first")
-    duplicate = first[ROW_ID] != F.col(ROW_ID)
-    joined = joined.withColumn(REASON, F.when(duplicate, F.lit("key")))
-    matched = joined.select(
-        *rows.columns,
-        F.when(duplicate, first["delivery_id"]).alias("kept_delivery_id"),
-        F.when(duplicate, first["line_no"]).alias("kept_line_no"),
-    )
-    others = add_reason(rows.where(~keyed), F.col("has_key") & F.col(key).isNull(), "key").select(
-        *rows.columns,
-        F.lit(None).cast("long").alias("kept_delivery_id"),
-        F.lit(None).cast("long").alias("kept_line_no"),
+    duplicate = F.coalesce(first[ROW_ID] != F.col(ROW_ID), F.lit(False))
+    unnamed = F.col("has_key") & F.col(key).isNull()
+    return add_reason(
+        joined.withColumns(
+            {
+                "kept_delivery_id": F.when(duplicate, first["delivery_id"]),
+                "kept_line_no": F.when(duplicate, first["line_no"]),
+            }
+        ),
+        duplicate | unnamed,
+        "key",
+    ).select(*rows.columns, "kept_delivery_id", "kept_line_no")
+
+
+def _look_up(rows: DataFrame, needed: Column, key: str, table: DataFrame) -> DataFrame:
+    """Left join of ``table`` (one row per ``key``) to the lines where ``needed`` holds.
+
+    All lines stay in one scan.  Those that need no lookup are spread by their line
+    instead of the key, so they match nothing and never gather in one task.
+    """
+    # The remainder is always 0; written as a constant, it would leave the join's keys.
+    table = table.withColumns({"_key": F.col(key), "_spread": F.pmod(F.col(key), F.lit(1).cast("long"))}).drop(key)
+    return (
+        rows.withColumns(
+            {
+                "_key": F.when(needed, F.col(key)),
+                "_spread": F.when(needed, F.lit(0).cast("long")).otherwise(F.xxhash64("delivery_id", "line_no")),
+            }
+        )
+        .join(table, ["_key", "_spread"], "left")
+        .drop("_key", "_spread")
     )
-    return matched.unionByName(others)
 
 
 def flag_orphans(rows: DataFrame, known_ids: DataFrame, key: str = "employee_id") -> DataFrame:
@@ -111,8 +130,6 @@ def flag_orphans(rows: DataFrame, known_ids: DataFrame, key: str = "employee_id"
     measuring it, and otherwise splits a hot key on the lines' side.
     """
     known = known_ids.select(key).withColumn("_known", F.lit(True))
-    # Lines with a NULL id or an earlier reason need no lookup and skip the shuffle.
     lookup = F.col(key).isNotNull() & F.col(REASON).isNull()
-    joined = rows.where(lookup).join(known, key, "left")
-    joined = add_reason(joined, F.col("_known").isNull(), "orphan").drop("_known")
-    return joined.select(*rows.columns).unionByName(rows.where(~lookup))
+    joined = _look_up(rows, lookup, key, known)
+    return add_reason(joined, F.col(key).isNotNull() & F.col("_known").isNull(), "orphan").select(*rows.columns)

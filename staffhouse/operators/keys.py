@@ -52,19 +52,21 @@ def with_row_id(df: DataFrame) -> DataFrame:
 
 
 def first_per_key(
-    candidates: DataFrame, key: str, order: Sequence[str], name: str = "_first"
+    candidates: DataFrame, key: str, order: Sequence[str], name: str = "_first", repeated: bool = False
 ) -> DataFrame:
     """The earliest row per non-null ``key`` under ``order``.
 
     Returns one row per key with a struct column ``name`` holding the
     ``order`` values of the winning row.  The minimum is aggregated partially
     on the map side, so a hot key costs one row per map task in the shuffle.
+    With ``repeated`` only keys of more than one row are returned.
     """
-    return (
+    firsts = (
         candidates.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias(name))
+        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias(name), F.count(F.lit(1)).alias("_rows"))
     )
+    return (firsts.where("_rows > 1") if repeated else firsts).drop("_rows")
 
 
 def sequential_index(

@@ -1,60 +1,89 @@
 """Delivered ';'-separated files read into the landing layout.
 
 Each file is one delivery: its first line is the header, every further line
-a data line.  The reader returns one ``deliveries`` row per file and one
-landing row per data line, numbered 1, 2, ... in file order.  Values are
-bound to columns by the file's own header names, so files may order their
-columns freely; a column the header lacks is NULL.  Empty fields read as
-NULL, and fields that do not fit the landing type (a letter in a numeric
-id) read as NULL too.  Text is kept as delivered.
-
-Lines are numbered without reading a file in one task.  A text scan splits
-a file into blocks; within a block the lines keep their order.  Lines are
-numbered within their block, and a running total of block sizes (one row
-per block) gives each block its offset in the file.
+a data line, numbered 1, 2, ... in file order.  Lines of white space alone are
+no lines.  A field may stand in double quotes and then hold ';', line breaks and
+doubled quotes.  Values are bound to columns by the file's own header names, so
+files may order their columns freely; a column the header lacks is NULL.  Empty
+fields read as NULL, and fields that do not fit the landing type (a letter in a
+numeric id) read as NULL too.  Text is kept as delivered.
+
+A quoted field may hold a line break, so only a reader that begins at the top can
+tell where lines end: a file is read in one task, and different files in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from staffhouse.schema import LANDING_SCHEMAS, SPECS
-from staffhouse.session import broadcast_if_small, materialize
-
-
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every text line with its file and 0-based position in the file."""
-    raw = spark.read.text(paths).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    raw = materialize(raw, "delimited-lines")
-    blocks = raw.groupBy("file_path", "block_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.select(
-        "file_path",
-        "block_start",
-        "_first",
-        F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_offset"),
+from staffhouse.session import materialize
+
+_QUOTED = r'"((?:[^"]++|"")*+)"([^;\r\n]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^;\r\n]*+|[^;\r\n]*+)'
+_LINE = rf"{_FIELD}(?:;{_FIELD})*+(?:\r\n|\r|\n|\z)"
+
+
+def _lines(content: Column) -> Column:
+    """The lines of a whole file, without its byte order mark and blank lines."""
+    text = F.regexp_replace(content, r"\A\x{FEFF}", "")
+    return F.filter(F.regexp_extract_all(text, F.lit(_LINE), F.lit(0)), lambda line: line.rlike(r"\S"))
+
+
+def _fields(line: Column) -> Column:
+    """The values of a line, quotes taken away."""
+    # With a leading separator no field's match is empty, and none is passed over.
+    led = F.concat(F.lit(";"), F.regexp_replace(line, r"(?:\r\n|\r|\n)\z", ""))
+
+    def value(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(led, F.lit(f";({_FIELD})"), F.lit(1)), value)
+
+
+def parse_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split whole files into a deliveries table and their data lines.
+
+    ``files`` has delivery_id, batch_file, target, received_at and content.  Returns
+    the deliveries with their header, and rows (delivery_id, target, line_no, names,
+    fields).  A file with a header only is a delivery without lines.
+    """
+    read = files.select("delivery_id", "batch_file", "target", "received_at", _lines(F.col("content")).alias("_lines"))
+    names = _fields(F.coalesce(F.try_element_at("_lines", F.lit(1)), F.lit("")))
+    deliveries = read.select(
+        "delivery_id", "batch_file", "target", F.array_join(names, ";").alias("header"), "received_at"
     )
-    block_count = blocks.count()
-    return raw.join(broadcast_if_small(blocks, rows=block_count), ["file_path", "block_start"]).select(
-        "value",
-        "file_path",
-        "file_name",
-        "modified_at",
-        (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("position"),
+    lines = (
+        read.select("delivery_id", "target", names.alias("names"), F.posexplode("_lines").alias("line_no", "_line"))
+        .where("line_no > 0")
+        .select("delivery_id", "target", F.col("line_no").cast("long").alias("line_no"), "names", _fields(F.col("_line")).alias("fields"))
     )
+    return deliveries, lines
+
+
+def landing_lines(lines: DataFrame, table_name: str) -> DataFrame:
+    """Parsed lines in the landing layout of ``table_name``, with ``fault``.
+
+    ``fault`` is 'fields' where a line has more or fewer fields than its header, 'value'
+    where a text does not fit its column and reads as NULL, and NULL for sound lines.
+    """
+    spec = SPECS[table_name]
+    columns, misread = [], F.lit(False)
+    for field in LANDING_SCHEMAS[spec.landing].fields:
+        if field.name in ("delivery_id", "line_no"):
+            continue
+        header_name = next(h for h in spec.header if h.lower() == field.name)
+        index = F.array_position("names", F.lit(header_name)).cast("int")
+        text = F.when(index > 0, F.try_element_at("fields", index))
+        text = F.when(text != F.lit(""), text)
+        value = text.try_cast(field.dataType)
+        misread = misread | (text.isNotNull() & value.isNull())
+        columns.append(value.alias(field.name))
+    fault = F.when(F.size("fields") != F.size("names"), F.lit("fields")).when(misread, F.lit("value"))
+    return lines.select(*columns, "delivery_id", "line_no", fault.alias("fault"))
 
 
 def read_delimited_deliveries(
@@ -65,36 +94,18 @@ def read_delimited_deliveries(
     Files are numbered ``first_delivery_id``, ``first_delivery_id + 1``, ...
     in order of their path; ``received_at`` is the file's modification time.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = _numbered_lines(spark, paths)
-    headers = lines.where(F.col("position") == 0).select(
-        "file_path", "file_name", "modified_at", F.col("value").alias("header")
+    files = materialize(
+        spark.read.text(paths, wholetext=True).select(
+            F.col("value").alias("content"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_name").alias("batch_file"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+            F.lit(table_name).alias("target"),
+        ),
+        "delivered-files",
     )
-    file_count = headers.count()
-    deliveries = headers.select(
-        (F.lit(first_delivery_id) - 1 + F.row_number().over(Window.orderBy("file_path"))).alias("delivery_id"),
-        F.col("file_name").alias("batch_file"),
-        F.lit(table_name).alias("target"),
-        "header",
-        F.col("modified_at").cast("timestamp_ntz").alias("received_at"),
-        "file_path",
-    )
-    deliveries = materialize(deliveries, "delimited-deliveries")
-    data = lines.where(F.col("position") > 0).join(
-        broadcast_if_small(deliveries.select("file_path", "delivery_id", "header"), rows=file_count),
-        "file_path",
-    )
-    names = F.split("header", ";", -1)
-    fields = F.split("value", ";", -1)
-    spec = SPECS[table_name]
-    columns = []
-    for field in LANDING_SCHEMAS[spec.landing].fields:
-        if field.name in ("delivery_id", "line_no"):
-            continue
-        header_name = next(h for h in spec.header if h.lower() == field.name)
-        index = F.array_position(names, F.lit(header_name))
-        text = F.when(index > 0, F.try_element_at(fields, index.cast("int")))
-        text = F.when(text != F.lit(""), text)
-        columns.append(text.try_cast(field.dataType).alias(field.name))
-    landing_lines = data.select(*columns, "delivery_id", F.col("position").alias("line_no"))
-    return deliveries.drop("file_path"), landing_lines
+    # One short row per file is sorted here, without the contents.
+    number = F.lit(first_delivery_id - 1) + F.row_number().over(Window.orderBy("file_path"))
+    numbers = files.select("file_path", number.cast("long").alias("delivery_id"))
+    deliveries, lines = parse_deliveries(files.join(numbers, "file_path"))
+    return deliveries, landing_lines(lines, table_name).drop("fault")
