@@ -18,7 +18,7 @@ from staffhouse.functions import parse_hire_instant
 from staffhouse.operators.headers import header_conformance as _header_conformance
 from staffhouse.operators.keys import remap_keys
 from staffhouse.operators.nested import lookup_nested, unwind
-from staffhouse.plans import audits, reports
+from staffhouse.plans import audits, history, reports
 from staffhouse.plans.load import (
     LoadResult,
     load_absences,
@@ -30,8 +30,8 @@ from staffhouse.plans.restart import RestartableLoad
 from staffhouse.plans.warehouse import plan_warehouse_load, run_warehouse_load, stored_counts
 from staffhouse.schema import ABSENCES, COMPANY, EMPLOYEE, EMPLOYEE_SPEC, PERFORMANCE, SPECS
 from staffhouse.session import new_run_folder
-from staffhouse.sources import documents, jdbc, text
-from staffhouse.sources.landing import Landing, read_landing
+from staffhouse.sources import delimited, documents, jdbc, text
+from staffhouse.sources.landing import Landing, landing_with, read_landing, table_path
 from staffhouse.sources.warehouse import REJECTS, WarehouseStore
 
 # The hiring reports count hires at the company that carries this id.
@@ -129,6 +129,56 @@ def warehouse_load_restart(spark: SparkSession, landing_dir: str, deliveries_per
     return stored_counts(store, landing)
 
 
+def delimited_file_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The data lines of all delivered files as received, in the columns of their landing tables.
+
+    Columns that a line's target lacks are NULL; ``fault`` tells which lines do not fit.
+    """
+    files = spark.read.parquet(table_path(landing_dir, "delivered_files"))
+    _, lines = delimited.parse_deliveries(files)
+    landed = None
+    for name in SPECS:
+        part = delimited.landing_lines(lines.where(F.col("target") == name), name).withColumn("target", F.lit(name))
+        landed = part if landed is None else landed.unionByName(part, allowMissingColumns=True)
+    return landed
+
+
+def employee_load_incremental(
+    spark: SparkSession, landing_dir: str, loaded_before: str = "2026-01-01 00:00:00"
+) -> DataFrame:
+    """Employees added by the deliveries that arrived since ``loaded_before``.
+
+    The earlier deliveries are loaded first, then the others as a run of their own.
+    """
+    landing = _landing(spark, landing_dir)
+    early = landing.deliveries.where(F.col("received_at") < F.lit(loaded_before).cast("timestamp_ntz"))
+    early_lines = landing.employee.join(early, "delivery_id", "left_semi")
+    store = _store(spark, "employee-incremental")
+    history.load_new_employees(landing_with(early, EMPLOYEE, early_lines), store)
+    return history.employees_of_run(store, history.load_new_employees(landing, store))
+
+
+def redelivery_cleanup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Remove rows of repeated files and lines from the stored reviews and absences; counts per table."""
+    landing = _landing(spark, landing_dir)
+    store = _store(spark, "redelivery-cleanup")
+    employee = load_employee(landing).materialized()
+    counts = []
+    for load in (load_performance, load_absences):
+        result = load(landing, employee)
+        store.write(result.accepted, result.spec.name)
+        before, after = history.remove_repeats(store, landing.deliveries, result.spec)
+        counts.append((result.spec.name, before, before - after, after))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
+    )
+
+
+def employee_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every version of each employee's record with the period in which it was valid."""
+    return history.employee_history(_landing(spark, landing_dir))
+
+
 # Conformance audits -----------------------------------------------------------
 
 
@@ -523,3 +573,27 @@ def report_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
             outcomes.append((report_name, False, None))
     return spark.createDataFrame(outcomes, "report_name string, succeeded boolean, row_count bigint")
 
+
+def standard_reports_text(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the five standard reports as text, one output each; returns report, position and line."""
+    landing = _landing(spark, landing_dir)
+    employee = load_employee(landing).materialized()
+    employees, companies = employee.accepted, load_company(landing).accepted
+    reviews = load_performance(landing, employee).accepted
+    absences = load_absences(landing, employee).accepted
+    headcount = reports.company_salary_labelled(reports.company_headcount_salary(employees, companies))
+    hires = reports.hires_grouped_count(employees, companies, hiring_company_name(companies))
+    texts = [
+        reports.report_text_lines(headcount),
+        reports.hires_text_line(hires),
+        reports.bonus_text_lines(reports.bonus_by_demographic(employees, reviews)),
+        reports.bonus_listing_text_lines(reports.bonus_listing_named(employees, reviews)),
+        reports.absence_text_lines(reports.absences_by_month(absences)),
+    ]
+    folder, written = new_run_folder(spark, "standard-reports"), None
+    for number, lines in enumerate(texts, start=1):
+        path = f"{folder}/{number}"
+        text.write_lines(lines, path)
+        read = text.read_numbered_lines(spark, path).select(F.lit(number).alias("report"), "position", "line")
+        written = read if written is None else written.union(read)
+    return written

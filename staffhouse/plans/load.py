@@ -185,6 +185,16 @@ def employee_typed_columns() -> dict:
     }
 
 
+def checked_employee_lines(landing: Landing) -> DataFrame:
+    """Typed employee lines that pass the header, type and length checks, before the key rule."""
+    rows = attach_delivery(landing.employee, landing.deliveries, EMPLOYEE_SPEC, landing.delivery_count)
+    rows = _with_employee_values(rows)
+    for failed, reason in employee_checks(rows):
+        rows = add_reason(rows, failed, reason)
+    typed = employee_typed_columns()
+    return rows.where(F.col(REASON).isNull()).select(*[c for c in rows.columns if c not in typed], *typed.values())
+
+
 def load_employee(
     landing: Landing,
     held: DataFrame | None = None,

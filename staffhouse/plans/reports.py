@@ -144,6 +144,36 @@ def report_text_lines(labelled_report: DataFrame) -> DataFrame:
     )
 
 
+def _line(*parts: tuple[str, Column]) -> Column:
+    """Labels and values joined by ', '; a missing value prints as 'None'."""
+    texts = [F.concat(F.lit(f"{label}: "), F.coalesce(value.cast("string"), F.lit("None"))) for label, value in parts]
+    return F.concat_ws(", ", *texts).alias("line")
+
+
+def hires_text_line(grouped_count: DataFrame) -> DataFrame:
+    """The hire count as one line, also when the grouped count has no row."""
+    found = F.concat(F.lit("Total employés : "), F.max("total_employes").cast("string"))
+    return grouped_count.agg(F.coalesce(found, F.lit("Aucun employé trouvé dans cette période.")).alias("line"))
+
+
+def bonus_text_lines(bonus: DataFrame) -> DataFrame:
+    """One line per row of the mean-bonus report, in its order."""
+    mean = labelled(plain_decimal_text(round_half_even("bonus_moyennes", 2)))
+    people = [("Sexe", F.col("Sex")), ("Âge", F.col("Age")), ("Grade", F.col("Grade"))]
+    return bonus.select(_line(*people, ("Bonus Moyen", mean)))
+
+
+def bonus_listing_text_lines(listing: DataFrame) -> DataFrame:
+    """One line per review of the named bonus listing, in its order."""
+    people = [("Nom", F.col("Employee Name")), ("Sexe", F.col("Sex")), ("Âge", F.col("Age")), ("Grade", F.col("Grade"))]
+    return listing.select(_line(*people, ("Bonus", F.col("Performance Bonus"))))
+
+
+def absence_text_lines(absences: DataFrame) -> DataFrame:
+    """One line per month of the absence report, in its order."""
+    return absences.select(_line(("Mois", F.col("mois")), ("Total Absences", F.col("total_absence"))))
+
+
 # Hiring -----------------------------------------------------------------------
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffhouse.operators.keys import sequential_index
+
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row of a sorted frame.
@@ -17,14 +19,21 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """Lines of a text export in the order they were written, with the part file each came from."""
-    return (
-        spark.read.text(path)
-        .select(
-            F.col("value").alias(column),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_line"),
-        )
-        .orderBy("file_name", "_block", "_line")
-        .drop("_block", "_line")
+    return _placed_lines(spark, path, column).orderBy(*_PLACE).drop("_block", "_line")
+
+
+def read_numbered_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """Lines of a text export with their position, from 1."""
+    return sequential_index(_placed_lines(spark, path, column), _PLACE, "position").select("position", column)
+
+
+_PLACE = ["file_name", "_block", "_line"]
+
+
+def _placed_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
+    return spark.read.text(path).select(
+        F.col("value").alias(column),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
     )
