@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from staffhouse.llm.batches import rows_of
+from staffhouse.session import broadcast_if_small, materialize
 
 FEATURES = 4096
 UNKNOWN = "und"
@@ -80,12 +81,18 @@ def fit_language_model(
     of the median that the learned texts reach.
     """
     usable = labelled.where("lang is not null and text is not null")
-    languages = max(1, usable.select("lang").distinct().count())
+    sizes = materialize(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")), "languages")
+    languages = sizes.count()
+    each = max(1, max_rows // max(1, languages))
+    # Twice the rows needed, by hash: the sort below then never sees a whole language.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("_rows") < F.lit(float(1 << 40)) * (2 * each + 100)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         usable.select("doc_id", "lang")
+        .join(broadcast_if_small(sizes, rows=languages), "lang")
+        .where(draw)
         .withColumn("_place", F.row_number().over(order))
-        .where(F.col("_place") <= max(1, max_rows // languages))
+        .where(F.col("_place") <= each)
         .select("doc_id", "lang")
         .distinct()
     )
