@@ -21,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.llm.batches import RowBuffer, rows_of
@@ -192,7 +192,31 @@ def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _unsettled_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _may_link(percent: int) -> Column:
+    """Whether the sizes and parity bits of the sets ``a`` and ``b`` leave room for a link.
+
+    The bits that differ are no more than the shingles that differ, so no link is lost.
+    """
+    size, other = F.col("a.n"), F.col("b.n")
+    flipped = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY), F.lit(0))
+    return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (
+        flipped * (100 + percent) <= (size + other) * (100 - percent)
+    )
+
+
+def _hub_pairs(shared: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a hub and a set that shares a segment with it, where a link is possible."""
+    return (
+        shared.select("hub", F.col("set_id").alias("member"))
+        .distinct()
+        .join(facts.alias("a"), F.col("hub") == F.col("a.set_id"))
+        .join(facts.alias("b"), F.col("member") == F.col("b.set_id"))
+        .where(_may_link(percent))
+        .select(F.col("hub").alias("a"), F.col("member").alias("b"))
+    )
+
+
+def _unsettled_pairs(members: DataFrame, facts: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a segment but no component yet, and that their parity bits allow.
 
     Almost every segment lies inside one component by now.  In the others only
@@ -204,21 +228,15 @@ def _unsettled_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, perc
     )
     split = placed.groupBy("key").agg(F.min("root").alias("_lo"), F.max("root").alias("_hi"))
     split = split.where("_lo != _hi").select("key")
-    facts = sets.groupBy("set_id").agg(
-        F.first("n_shingles").alias("n"), *[F.first(p).alias(p) for p in _PARITY]
-    )
     open_members = materialize(placed.join(split, "key", "left_semi").join(facts, "set_id"), "segments")
     a, b = open_members.alias("a"), open_members.alias("b")
-    flipped = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY), F.lit(0))
-    size, other = F.col("a.n"), F.col("b.n")
     return (
         a.join(
             b,
             (F.col("a.key") == F.col("b.key"))
             & (F.col("a.set_id") < F.col("b.set_id"))
             & (F.col("a.root") != F.col("b.root"))
-            & (F.least(size, other) * 100 >= F.greatest(size, other) * percent)
-            & (flipped * (100 + percent) <= (size + other) * (100 - percent)),
+            & _may_link(percent),
         )
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
         .distinct()
@@ -243,11 +261,13 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     full = materialize(_full_sets(documents, sets, wanted, width), "sets")
 
     # Each set is tested against the smallest one of each of its segments first.
-    stars = shared.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = materialize(_verified(stars, full, percent), "links")
+    facts = sets.where("set_id is not null").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n"), *[F.first(p).alias(p) for p in _PARITY]
+    )
+    links = materialize(_verified(_hub_pairs(shared, facts, percent), full, percent), "links")
     roots = connected_components(links)
     members = shared.select("key", "set_id").union(shared.select("key", "hub").distinct())
-    rest = materialize(_unsettled_pairs(members, sets, roots, percent), "pairs")
+    rest = materialize(_unsettled_pairs(members, facts, roots, percent), "pairs")
     more = materialize(_verified(rest, full, percent), "links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
