@@ -18,7 +18,7 @@ from staffhouse.functions import parse_hire_instant
 from staffhouse.operators.headers import header_conformance as _header_conformance
 from staffhouse.operators.keys import remap_keys
 from staffhouse.operators.nested import lookup_nested, unwind
-from staffhouse.plans import audits, history, reports
+from staffhouse.plans import audits, daily, history, refresh, reports
 from staffhouse.plans.load import (
     LoadResult,
     load_absences,
@@ -32,11 +32,9 @@ from staffhouse.schema import ABSENCES, COMPANY, EMPLOYEE, EMPLOYEE_SPEC, PERFOR
 from staffhouse.session import new_run_folder
 from staffhouse.sources import delimited, documents, jdbc, text
 from staffhouse.sources.landing import Landing, landing_with, read_landing, table_path
+from staffhouse.sources.versions import VersionedWarehouse
 from staffhouse.sources.warehouse import REJECTS, WarehouseStore
 
-# The hiring reports count hires at the company that carries this id.
-HIRING_COMPANY_ID = 10
-
 
 def _landing(spark: SparkSession, landing_dir: str) -> Landing:
     return read_landing(spark, landing_dir)
@@ -62,11 +60,6 @@ def _write_load(store: WarehouseStore, result: LoadResult) -> DataFrame:
     return store.read(result.spec.name).select(*_columns(result))
 
 
-def hiring_company_name(companies: DataFrame, company_id: int = HIRING_COMPANY_ID) -> DataFrame:
-    """The name of the accepted company with ``company_id``, as a one-column frame."""
-    return companies.where(F.col("company_id") == company_id).select("company_name")
-
-
 # Loads ------------------------------------------------------------------------
 
 
@@ -158,6 +151,47 @@ def employee_load_incremental(
     return history.employees_of_run(store, history.load_new_employees(landing, store))
 
 
+def _loaded_warehouse(spark: SparkSession, landing_dir: str, purpose: str) -> tuple[VersionedWarehouse, DataFrame]:
+    """A warehouse holding the landing zone as its first version, and the files delivered since."""
+    warehouse = VersionedWarehouse(spark, new_run_folder(spark, purpose))
+    daily.publish_full_load(_landing(spark, landing_dir), warehouse)
+    return warehouse, spark.read.parquet(table_path(landing_dir, "delivered_files"))
+
+
+def daily_delivery_run(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Add newly delivered files to a loaded warehouse and renew its reports; counts per table."""
+    warehouse, files = _loaded_warehouse(spark, landing_dir, "daily-run")
+    return daily.load_new_files(files, warehouse)
+
+
+def warehouse_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows of the four tables in each version, as SQL text finds them: the full load, then the new files."""
+    warehouse, files = _loaded_warehouse(spark, landing_dir, "versions")
+    daily.load_new_files(files, warehouse)
+    counts = None
+    for version in warehouse.versions():
+        warehouse.register(version)
+        for name in SPECS:
+            rows = spark.sql(f"SELECT {version} AS version, '{name}' AS table_name, count(*) AS row_count FROM {name}")
+            counts = rows if counts is None else counts.union(rows)
+    return counts
+
+
+def late_employee_recovery(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Reviews and absences loaded after all, because new files brought their employee."""
+    warehouse, files = _loaded_warehouse(spark, landing_dir, "recovery")
+    daily.load_new_files(files, warehouse)
+    return daily.load_waiting_lines(warehouse)
+
+
+def standard_reports_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The grouped standard reports, made for a loaded warehouse and brought up to date with new files."""
+    warehouse, files = _loaded_warehouse(spark, landing_dir, "refresh")
+    refresh.refresh_grouped_reports(warehouse)
+    daily.load_new_files(files, warehouse)
+    return refresh.refresh_grouped_reports(warehouse)
+
+
 def redelivery_cleanup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Remove rows of repeated files and lines from the stored reviews and absences; counts per table."""
     landing = _landing(spark, landing_dir)
@@ -318,7 +352,7 @@ def report_text_export(spark: SparkSession, landing_dir: str) -> DataFrame:
 def _hiring(landing_dir: str, spark: SparkSession, report) -> DataFrame:
     landing = _landing(spark, landing_dir)
     employees, companies = _employees_and_companies(landing)
-    return report(employees, companies, hiring_company_name(companies))
+    return report(employees, companies, reports.hiring_company_name(companies))
 
 
 def hires_in_period(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -556,14 +590,7 @@ def report_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
     employees = store.read(EMPLOYEE)
     reviews = store.read(PERFORMANCE)
     absences = store.read(ABSENCES)
-    name = hiring_company_name(companies)
-    suite = {
-        "company_headcount_salary": lambda: reports.company_headcount_salary(employees, companies),
-        "hires_in_period": lambda: reports.hires_in_period(employees, companies, name),
-        "bonus_by_demographic": lambda: reports.bonus_by_demographic(employees, reviews),
-        "bonus_listing": lambda: reports.bonus_listing(employees, reviews),
-        "absences_by_month": lambda: reports.absences_by_month(absences),
-    }
+    suite = reports.standard_reports(companies, employees, reviews, absences)
     outcomes = []
     for report_name, build in suite.items():
         try:
@@ -582,7 +609,7 @@ def standard_reports_text(spark: SparkSession, landing_dir: str) -> DataFrame:
     reviews = load_performance(landing, employee).accepted
     absences = load_absences(landing, employee).accepted
     headcount = reports.company_salary_labelled(reports.company_headcount_salary(employees, companies))
-    hires = reports.hires_grouped_count(employees, companies, hiring_company_name(companies))
+    hires = reports.hires_grouped_count(employees, companies, reports.hiring_company_name(companies))
     texts = [
         reports.report_text_lines(headcount),
         reports.hires_text_line(hires),

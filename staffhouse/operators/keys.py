@@ -9,6 +9,7 @@ broken by a per-row id), so range partitioning can split any hot group.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,16 @@ ROW_ID = "_row_id"
 ROW_ID_TYPE = "struct<file:bigint,row:bigint>"
 
 
+# Plan steps that hand on a row of a stored table once at most.
+_ROW_BY_ROW = re.compile(r"[ +:-]*(Project|Filter|SubqueryAlias|Relation) ")
+
+
+def _is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` reads one stored table without repeating any of its rows."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    return all(_ROW_BY_ROW.match(line) for line in plan.splitlines())
+
+
 def _physical_id() -> Column:
     # The file is named by a 64-bit hash of its path: two longs per row travel
     # through the key-check shuffle instead of a path string.
@@ -40,15 +51,17 @@ def with_row_id(df: DataFrame) -> DataFrame:
     Identical copies of a line get distinct ids, which lets exactly one copy
     win a key.  The id comes from the Parquet scan itself, so every read of
     the same files agrees on it, across task retries and across the two
-    branches of a self-join.  A frame that is not a Parquet scan is first
-    written to the shared folder so it becomes one.
+    branches of a self-join.  Any other frame, such as one that explodes or joins
+    stored rows and so may repeat them, is first written to the shared folder.
     """
     if ROW_ID in df.columns:
         return df
-    try:
-        return df.withColumn(ROW_ID, _physical_id())
-    except AnalysisException:
-        return materialize(df, "lines").withColumn(ROW_ID, _physical_id())
+    if _is_stored(df):
+        try:
+            return df.withColumn(ROW_ID, _physical_id())
+        except AnalysisException:  # a stored table of another format
+            pass
+    return materialize(df, "lines").withColumn(ROW_ID, _physical_id())
 
 
 def first_per_key(

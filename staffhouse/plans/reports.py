@@ -14,6 +14,7 @@ Column names of the results follow the reports' published layout.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ HIRING_YEAR, HIRING_FIRST_MONTH, HIRING_LAST_MONTH = 2005, 1, 5
 HIRING_FROM_INSTANT = dt.datetime(2005, 1, 1, 0, 0)
 HIRING_TO_INSTANT = dt.datetime(2005, 5, 31, 0, 0)
 
+# The hiring reports count hires at the company that carries this id.
+HIRING_COMPANY_ID = 10
+
 # Lateness beyond which an absence line counts as late, in days.
 LATE_AFTER_DAYS = 30
 
@@ -556,3 +560,24 @@ def employee_activity_profile(employees: DataFrame, reviews: DataFrame, absences
             F.coalesce(F.col("_days"), F.lit(0)).cast("long").alias("total_absence_days"),
         )
     )
+
+
+# The standard reports -------------------------------------------------------------
+
+
+def hiring_company_name(companies: DataFrame, company_id: int = HIRING_COMPANY_ID) -> DataFrame:
+    """The name of the accepted company with ``company_id``, as a one-column frame."""
+    return companies.where(F.col("company_id") == company_id).select("company_name")
+
+
+def standard_reports(
+    companies: DataFrame, employees: DataFrame, reviews: DataFrame, absences: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
+    """The five standard reports by name, each built when it is called."""
+    return {
+        "company_headcount_salary": lambda: company_headcount_salary(employees, companies),
+        "hires_in_period": lambda: hires_in_period(employees, companies, hiring_company_name(companies)),
+        "bonus_by_demographic": lambda: bonus_by_demographic(employees, reviews),
+        "bonus_listing": lambda: bonus_listing(employees, reviews),
+        "absences_by_month": lambda: absences_by_month(absences),
+    }

@@ -30,10 +30,16 @@ class WarehouseStore:
 
         A write that was stopped leaves a folder without Spark's success marker.
         """
-        jvm = self.spark.sparkContext._jvm
-        markers = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{{_SUCCESS,*/_SUCCESS}}")
-        fs = markers.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.globStatus(markers))
+        return bool(self._found(f"{name}/{{_SUCCESS,*/_SUCCESS}}"))
+
+    def written(self, name: str) -> list[str]:
+        """The folders within ``name`` whose writes were completed."""
+        return [status.getPath().getParent().getName() for status in self._found(f"{name}/*/_SUCCESS")]
+
+    def _found(self, pattern: str) -> list:
+        paths = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(pattern))
+        fs = paths.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return list(fs.globStatus(paths) or [])
 
     def ensure(self, name: str, schema: T.StructType) -> None:
         """Create ``name`` as an empty table with ``schema`` unless it exists."""
