@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staffhouse.functions import parse_hire_instant
 from staffhouse.operators.headers import header_conformance as _header_conformance
 from staffhouse.operators.keys import remap_keys
-from staffhouse.operators.nested import lookup_nested, unwind
+from staffhouse.operators.nested import lookup_nested
 from staffhouse.plans import audits, daily, history, refresh, reports
 from staffhouse.plans.load import (
     LoadResult,
@@ -93,17 +93,17 @@ def warehouse_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load all four tables, parents first, into an empty warehouse; counts per table."""
     landing = _landing(spark, landing_dir)
     store = _store(spark, "warehouse")
-    run_warehouse_load(landing, store, mode="append")
+    run_warehouse_load(landing, store)
     return stored_counts(store, landing)
 
 
 def warehouse_reload_overwrite(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Rebuild the warehouse in overwrite mode, twice; the second run changes nothing."""
+    """Rebuild the warehouse from the whole landing zone, twice; the second run changes nothing."""
     landing = _landing(spark, landing_dir)
-    store = _store(spark, "warehouse-overwrite")
-    run_warehouse_load(landing, store, mode="overwrite")
-    run_warehouse_load(landing, store, mode="overwrite")
-    return stored_counts(store, landing)
+    warehouse = VersionedWarehouse(spark, new_run_folder(spark, "warehouse-overwrite"))
+    daily.publish_full_load(landing, warehouse)
+    daily.publish_full_load(landing, warehouse)
+    return stored_counts(warehouse, landing)
 
 
 def warehouse_load_restart(spark: SparkSession, landing_dir: str, deliveries_per_step: int = 8) -> DataFrame:
@@ -195,14 +195,18 @@ def standard_reports_refresh(spark: SparkSession, landing_dir: str) -> DataFrame
 def redelivery_cleanup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Remove rows of repeated files and lines from the stored reviews and absences; counts per table."""
     landing = _landing(spark, landing_dir)
-    store = _store(spark, "redelivery-cleanup")
+    warehouse = VersionedWarehouse(spark, new_run_folder(spark, "redelivery-cleanup"))
     employee = load_employee(landing).materialized()
-    counts = []
+    draft = warehouse.draft()
     for load in (load_performance, load_absences):
         result = load(landing, employee)
-        store.write(result.accepted, result.spec.name)
-        before, after = history.remove_repeats(store, landing.deliveries, result.spec)
-        counts.append((result.spec.name, before, before - after, after))
+        draft.append(result.spec.name, result.accepted)
+    draft.publish()
+    children = [SPECS[PERFORMANCE], SPECS[ABSENCES]]
+    counts = [
+        (name, before, before - after, after)
+        for name, before, after in history.remove_repeats(warehouse, landing.deliveries, children)
+    ]
     return spark.createDataFrame(
         counts, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
     )
@@ -456,11 +460,6 @@ def reviews_unwound(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def reviews_unwound_from_nested(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The same rows as ``reviews_unwound``, produced by unwinding the nested arrays."""
-    return unwind(employee_reviews_nested(spark, landing_dir), "reviews")
-
-
 def _absences(landing: Landing) -> DataFrame:
     return load_absences(landing, load_employee(landing)).accepted
 

@@ -46,12 +46,6 @@ class Landing:
         """Landing lines that feed the warehouse table ``table_name``."""
         return getattr(self, SPECS[table_name].landing)
 
-    def with_lines(self, table_name: str, lines: DataFrame) -> "Landing":
-        """A copy with the lines of ``table_name`` replaced."""
-        fields = {name: getattr(self, name) for name in LANDING_TABLES}
-        fields[SPECS[table_name].landing] = lines
-        return Landing(**fields)
-
 
 def delivery_profile(deliveries: DataFrame) -> dict:
     """Delivery count and which tables have files without their key column.

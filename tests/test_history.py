@@ -11,6 +11,7 @@ from staffhouse.plans.load import load_employee, load_performance
 from staffhouse.schema import EMPLOYEE, PERFORMANCE_SPEC
 from staffhouse.sources.delimited import landing_lines, parse_deliveries
 from staffhouse.sources.landing import landing_with
+from staffhouse.sources.versions import VersionedWarehouse
 from staffhouse.sources.warehouse import REJECTS, WarehouseStore
 from staffhouse.streaming import loads
 
@@ -92,10 +93,14 @@ def test_repeats_are_removed_once(spark, tmp_path):
     reviews = [(1, 50.0, 10.0, 2, 1), (1, 50.0, 10.0, 2, 1), (1, 50.0, 10.0, 2, 2), (1, 50.0, 10.0, 3, 1), (1, 50.0, 10.0, 4, 1)]
     tables = {"deliveries": deliveries, "employee": [_employee(1, "ann", 1, 1)], "performance": reviews}
     landing = write_landing(spark, str(tmp_path / "in"), tables)
-    store = WarehouseStore(spark, str(tmp_path / "store"))
-    store.write(load_performance(landing, load_employee(landing)).accepted, "Performance")
-    assert history.remove_repeats(store, landing.deliveries, PERFORMANCE_SPEC) == (5, 3)
-    assert history.remove_repeats(store, landing.deliveries, PERFORMANCE_SPEC) == (3, 3)
+    warehouse = VersionedWarehouse(spark, str(tmp_path / "store"))
+    draft = warehouse.draft()
+    draft.append("Performance", load_performance(landing, load_employee(landing)).accepted)
+    draft.publish()
+    for before in (5, 3):
+        counts = history.remove_repeats(warehouse, landing.deliveries, [PERFORMANCE_SPEC])
+        assert counts == [("Performance", before, 3)] and warehouse.read("Performance").count() == 3
+    assert warehouse.read("Performance", version=1).count() == 5
 
 
 def test_quoted_files_keep_every_line(spark):

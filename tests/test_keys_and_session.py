@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from staffhouse.operators.keys import remap_keys, sequential_index
+from staffhouse.operators.keys import remap_keys, sequential_index, with_row_id
 from staffhouse.session import broadcast_if_small
 
 
@@ -25,6 +25,14 @@ def test_numbering_gives_copies_consecutive_numbers(spark):
     assert numbered == [(1, 4, 101), (1, 5, 102), (1, 5, 103), (1, 5, 104), (2, 1, 105)]
 
 
+def test_rows_made_from_one_stored_row_get_their_own_ids(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    exploded = stored.select("id", F.explode(F.array(F.lit(1), F.lit(2))).alias("part"))
+    for rows, count in ((stored.where("id >= 0"), 3), (exploded, 6), (stored.union(stored), 6), (exploded.join(stored, "id"), 6)):
+        assert with_row_id(rows).select("_row_id").distinct().count() == count
+
+
 def test_broadcast_only_within_the_counted_bound(spark):
     small = spark.range(10)
     marked = broadcast_if_small(small, rows=10, max_rows=100)

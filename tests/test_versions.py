@@ -100,6 +100,23 @@ def test_a_stopped_run_leaves_the_version_in_force(loaded, files, monkeypatch, s
     assert {name: multiset(loaded.read(name, version=1).collect()) for name in SPECS} == before
 
 
+@pytest.mark.parametrize("written", range(9))
+def test_a_stopped_reload_replaces_no_table(spark, loaded, tmp_path, monkeypatch, written):
+    before = {name: multiset(loaded.read(name).collect()) for name in SPECS}
+    write, done = WarehouseStore.write, []
+
+    def failing(self, df, name, mode="append"):
+        if len(done) == written:
+            raise OSError("disk full")
+        done.append(name)
+        write(self, df, name, mode)
+
+    monkeypatch.setattr(WarehouseStore, "write", failing)
+    with pytest.raises(OSError):
+        daily.publish_full_load(write_landing(spark, str(tmp_path / "none"), {}), loaded)
+    assert {name: multiset(loaded.read(name).collect()) for name in SPECS} == before
+
+
 def test_sql_text_reads_one_version(spark, loaded, files):
     daily.load_new_files(files, loaded)
     text = "SELECT count(*) FROM employee JOIN COMPANY USING (company_id)"
