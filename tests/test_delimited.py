@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from staffhouse.sources.delimited import read_delimited_deliveries
+import numpy as np
+
+from staffhouse.sources import delimited
+from staffhouse.sources.delimited import parse_deliveries, read_delimited_deliveries
 
 
 def _write(path, lines):
@@ -68,3 +71,62 @@ def test_numbering_follows_file_order_across_blocks(spark, tmp_path):
         assert all(r["employee_id"] == r["line_no"] for r in rows)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _lines_of(content):
+    """Read a file character by character: the fields of every line that is not blank."""
+    lines, fields, field, raw, quoted, place = [], [], "", "", False, 0
+    while place <= len(content):
+        character = content[place : place + 1]
+        if quoted and content[place : place + 2] == '""':
+            field, raw, place = field + '"', raw + '""', place + 1
+        elif quoted and character == '"':
+            quoted = False
+            raw += character
+        elif quoted:
+            field, raw = field + character, raw + character
+        elif character == '"' and (not raw or raw.endswith(";")):
+            quoted, raw = True, raw + character
+        elif character == ";":
+            fields, field, raw = [*fields, field], "", raw + character
+        elif character in ("\r", "\n", ""):
+            if raw.strip():
+                lines.append([*fields, field])
+            fields, field, raw = [], "", ""
+        else:
+            field, raw = field + character, raw + character
+        place += 1
+    return lines
+
+
+def test_quoted_line_breaks_across_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(delimited, "_PIECES_IN_BLOCK", 3)
+    random = np.random.default_rng(6)
+    # Made-up fields, with quotes and line breaks where delivered files may have them.
+    fields = ["", "a", "b c", 'in"side', '"q"', '"a;b"', '"two\nlines"', '"\n\n;\r\n"', '"say ""so""\n"', '"x"y', '"\n"""', " "]
+    contents = []
+    for _ in range(150):
+        lines = [";".join(random.choice(fields, random.integers(1, 5))) for _ in range(random.integers(0, 25))]
+        contents.append("".join(line + random.choice(["\n", "\r\n", "\r", "\n \n"]) for line in lines))
+    schema = "delivery_id long, batch_file string, target string, received_at timestamp_ntz, content string"
+    rows = [(k, f"{k}", "Company", dt.datetime(2025, 1, 1), text) for k, text in enumerate(contents)]
+    deliveries, lines = parse_deliveries(spark.createDataFrame(rows, schema))
+    found = {row["delivery_id"]: [row["header"].split(";")] for row in deliveries.collect()}
+    assert len(found) == len(contents)
+    data = {(row["delivery_id"], row["line_no"]): row["fields"] for row in lines.collect()}
+    for k, text in enumerate(contents):
+        expected = _lines_of(text)
+        assert ";".join(found[k][0]) == ";".join(expected[0] if expected else [])
+        assert [data.pop((k, n)) for n in range(1, len(expected))] == expected[1:]
+    assert not data
+
+    # One large file, which Spark splits at places that may lie inside quotes.
+    text = "a;b\n" + "".join(contents)
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    monkeypatch.setattr(delimited, "landing_lines", lambda lines, _: lines.withColumn("fault", lines.names))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        _, lines = read_delimited_deliveries(spark, str(tmp_path / "large.csv"), "Company")
+        assert [row["fields"] for row in lines.orderBy("line_no").collect()] == _lines_of(text)[1:]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
