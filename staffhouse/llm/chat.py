@@ -30,13 +30,16 @@ def _render(role: Column, text: Column) -> Column:
 
 
 def parse_conversation(formatted: Column) -> Column:
-    """The turns of a formatted conversation, as an array of (role, text)."""
+    """The turns of a formatted conversation, as an array of (role, text).
+
+    A role that is not properly encoded is null.
+    """
     pieces = F.split(formatted, r"<\|im_start\|>")
 
     def turn(piece: Column) -> Column:
         role = F.substring_index(piece, "\n", 1)
         text = F.substring_index(F.substring(piece, F.length(role) + 2, F.length(piece)), END, 1)
-        return F.struct(F.url_decode(role).alias("role"), unescape(text).alias("text"))
+        return F.struct(F.try_url_decode(role).alias("role"), unescape(text).alias("text"))
 
     return F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), turn)
 
