@@ -6,8 +6,10 @@ one of two documents has can change one segment at most, so the number of
 segments that differ never exceeds the size of the symmetric difference.  Two
 documents similar enough to link differ in at most ``d`` shingles, ``d``
 following from their sizes.  With more than ``d`` segments they must agree on
-one, and an ordinary equi-join on segments finds every such pair.  The pairs are
-then verified on their full sets.
+one, and an ordinary equi-join on segments finds every such pair.  A second, finer parity
+sketch, with one bit for each of up to a thousand shares of the hashes, rules out nearly
+all pairs that only come close.  Only sets that are left in a pair are read again in full
+and compared.
 
 Equal sets are one node throughout, so copies are never paired with each other.
 """
@@ -35,8 +37,8 @@ _BANDS = [1]
 while _BANDS[-1] < 2**40:
     _BANDS.append(_BANDS[-1] * 3 // 2 + 1)
 
-# Hash columns of the 256-bit sketch in which each shingle flips one bit.
-_PARITY = ["p0", "p1", "p2", "p3"]
+# Columns of the sketch in which each shingle flips one bit, 64 bits each.
+_PARITY = [f"p{word}" for word in range(16)]
 
 
 @cache
@@ -86,7 +88,8 @@ def _set_id(hashes: np.ndarray) -> int:
 
 
 def _parity_bits(hashes: np.ndarray) -> list[int]:
-    flips = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    bits = 64 * len(_PARITY)
+    flips = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -102,7 +105,7 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
             if len(hashes):
                 yield from out.add(*row, _set_id(hashes), len(hashes), *_parity_bits(hashes))
             else:
-                yield from out.add(*row, None, 0, 0, 0, 0, 0)
+                yield from out.add(*row, None, 0, *[0] * len(_PARITY))
         yield from out.flush()
 
     columns = ", ".join(f"{name} long" for name in names)
@@ -158,8 +161,9 @@ def _segment_members(documents: DataFrame, width: int, percent: int) -> DataFram
     )
 
 
-def _full_sets(documents: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Rows (set_id, hashes) of the wanted sets, read from one document each."""
+def _full_sets(documents: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """Rows (set_id, hashes) of all sets in ``pairs``, read from one document each."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = (
         sets.join(wanted, "set_id", "left_semi")
         .groupBy("set_id")
@@ -177,70 +181,77 @@ def _full_sets(documents: DataFrame, sets: DataFrame, wanted: DataFrame, width:
     return texts.select("set_id", "text").mapInArrow(read, "set_id long, hashes array<long>")
 
 
-def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
+    pairs = materialize(pairs, "pairs")
+    full = materialize(_full_sets(documents, sets, pairs, width), "sets")
     left = full.select(F.col("set_id").alias("a"), F.col("hashes").alias("_a"))
     right = full.select(F.col("set_id").alias("b"), F.col("hashes").alias("_b"))
     common = F.size(F.array_intersect("_a", "_b")).cast("long")
-    return (
+    verified = (
         pairs.join(left, "a")
         .join(right, "b")
         .select("a", "b", common.alias("_common"), (F.size("_a") + F.size("_b")).alias("_total"))
         .where(F.col("_common") * 100 >= (F.col("_total") - F.col("_common")) * percent)
         .select("a", "b")
-        .distinct()
     )
+    return materialize(verified, "links")
 
 
-def _may_link(percent: int) -> Column:
+def _may_link(percent: int, parity: list[str]) -> Column:
     """Whether the sizes and parity bits of the sets ``a`` and ``b`` leave room for a link.
 
     The bits that differ are no more than the shingles that differ, so no link is lost.
     """
     size, other = F.col("a.n"), F.col("b.n")
-    flipped = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY), F.lit(0))
+    flipped = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in parity), F.lit(0))
     return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (
         flipped * (100 + percent) <= (size + other) * (100 - percent)
     )
 
 
 def _hub_pairs(shared: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a hub and a set that shares a segment with it, where a link is possible."""
+    """The pairs (hub, set_id) of ``shared``, once each, where a link is possible; named a and b."""
     return (
         shared.select("hub", F.col("set_id").alias("member"))
         .distinct()
         .join(facts.alias("a"), F.col("hub") == F.col("a.set_id"))
         .join(facts.alias("b"), F.col("member") == F.col("b.set_id"))
-        .where(_may_link(percent))
+        .where(_may_link(percent, _PARITY))
         .select(F.col("hub").alias("a"), F.col("member").alias("b"))
     )
 
 
-def _unsettled_pairs(members: DataFrame, facts: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a segment but no component yet, and that their parity bits allow.
-
-    Almost every segment lies inside one component by now.  In the others only
-    pairs across components are left to test.
-    """
-    placed = (
-        members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows (key, set_id, root) of the segments whose sets are not all in one component yet."""
+    placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "key", "set_id", F.coalesce("root", "set_id").alias("root")
     )
-    split = placed.groupBy("key").agg(F.min("root").alias("_lo"), F.max("root").alias("_hi"))
-    split = split.where("_lo != _hi").select("key")
-    open_members = materialize(placed.join(split, "key", "left_semi").join(facts, "set_id"), "segments")
-    a, b = open_members.alias("a"), open_members.alias("b")
-    return (
-        a.join(
-            b,
-            (F.col("a.key") == F.col("b.key"))
-            & (F.col("a.set_id") < F.col("b.set_id"))
-            & (F.col("a.root") != F.col("b.root"))
-            & _may_link(percent),
-        )
-        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-        .distinct()
+    split = placed.groupBy("key").agg(F.min("root").alias("_lo"), F.max("root").alias("_hi")).where("_lo != _hi")
+    return materialize(placed.join(split.select("key"), "key", "left_semi"), "segments")
+
+
+def _next_hubs(members: DataFrame, turn: int) -> DataFrame:
+    """Another set of each segment beside those of other components."""
+    drawn = F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", F.lit(turn))).alias("_hub")
+    joined = members.join(members.groupBy("key").agg(drawn), "key").where(F.col("root") != F.col("_hub.root"))
+    hub = F.col("_hub.set_id")
+    return joined.select(F.least(hub, "set_id").alias("hub"), F.greatest(hub, "set_id").alias("set_id"))
+
+
+def _pairs_across(members: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of one segment but different components, where a link is possible."""
+    coarse = _PARITY[:8]
+    known = materialize(members.join(facts.select("set_id", "n", *coarse), "set_id"), "segments")
+    a, b = known.alias("a"), known.alias("b")
+    pairs = a.join(
+        b,
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.set_id") < F.col("b.set_id"))
+        & (F.col("a.root") != F.col("b.root"))
+        & _may_link(percent, coarse),
     )
+    return _hub_pairs(pairs.select(F.col("a.set_id").alias("hub"), F.col("b.set_id").alias("set_id")), facts, percent)
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -257,20 +268,25 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     documents = with_row_id(documents)
     sets = materialize(shingle_sets(documents, width), "shingles")
     shared = materialize(_segment_members(documents, width, percent), "segments")
-    wanted = shared.select("set_id").union(shared.select("hub")).distinct()
-    full = materialize(_full_sets(documents, sets, wanted, width), "sets")
 
-    # Each set is tested against the smallest one of each of its segments first.
     facts = sets.where("set_id is not null").groupBy("set_id").agg(
         F.first("n_shingles").alias("n"), *[F.first(p).alias(p) for p in _PARITY]
     )
-    links = materialize(_verified(_hub_pairs(shared, facts, percent), full, percent), "links")
-    roots = connected_components(links)
-    members = shared.select("key", "set_id").union(shared.select("key", "hub").distinct())
-    rest = materialize(_unsettled_pairs(members, facts, roots, percent), "pairs")
-    more = materialize(_verified(rest, full, percent), "links")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    # Each set is tested against one other of each of its segments, the smallest at first.
+    # Two more turns with other sets join most of what belongs together.
+    found = _verified(_hub_pairs(shared, facts, percent), documents, sets, width, percent)
+    links, roots = found, connected_components(found)
+    members = shared.select("key", "set_id").union(shared.select("key", F.col("hub").alias("set_id")).distinct())
+    members = _open_members(members, roots)
+    for turn in range(2):
+        found = _verified(_hub_pairs(_next_hubs(members, turn), facts, percent), documents, sets, width, percent)
+        links = links.union(found)
+        roots = connected_components(links)
+        members = _open_members(members.select("key", "set_id"), roots)
+    # What no such test has joined is compared pair by pair, across components only.
+    found = _verified(_pairs_across(members, facts, percent), documents, sets, width, percent)
+    if not found.isEmpty():
+        roots = connected_components(links.union(found))
 
     row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "file", "row")
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min(row).alias("_least"))

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staffhouse.llm.byte_pairs import BytePairTokenizer, default_tokenizer, tokenize_documents
 from staffhouse.llm.exact_copies import drop_copies, find_copies, rice_decode, rice_encode
@@ -87,6 +88,13 @@ def test_copies_are_texts_equal_up_to_white_space(documents):
     assert sum(row["kept"] for row in found) == len(groups) == drop_copies(documents).count()
 
 
+def test_copies_made_from_one_stored_row_are_dropped(spark, tmp_path):
+    spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id long, text string").write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    doubled = stored.select("doc_id", "text", F.explode(F.array(F.lit(1), F.lit(1))).alias("part"))
+    assert doubled.count() == 4 and drop_copies(doubled).count() == 2 and drop_similar(doubled).count() == 2
+
+
 def test_rice_code_round_trip():
     random = np.random.default_rng(1)
     for size, top in ((1, 1), (1, 2**48), (5, 9), (3000, 2**48), (3000, 4000)):
