@@ -217,6 +217,13 @@ def employee_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return history.employee_history(_landing(spark, landing_dir))
 
 
+def reviews_as_of_arrival(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every accepted review beside its employee's record at the time the review arrived."""
+    landing = _landing(spark, landing_dir)
+    reviews = load_performance(landing, load_employee(landing)).accepted
+    return history.reviews_as_of_arrival(reviews, landing.deliveries, history.employee_history(landing))
+
+
 # Conformance audits -----------------------------------------------------------
 
 
@@ -489,6 +496,16 @@ def absent_employees_by_month_approx(spark: SparkSession, landing_dir: str) -> D
     return reports.absent_employees_by_month_approx(_absences(_landing(spark, landing_dir)))
 
 
+def absence_periods(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Continuous periods of absence per employee."""
+    return reports.absence_periods(_absences(_landing(spark, landing_dir)))
+
+
+def pay_gap_by_company(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Median salaries of women and men per company, and the gap between them."""
+    return reports.pay_gap_by_company(*_employees_and_companies(_landing(spark, landing_dir)))
+
+
 def late_absence_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Lateness of dated absence lines per month of arrival."""
     landing = _landing(spark, landing_dir)
@@ -526,6 +543,15 @@ def employee_document_export(spark: SparkSession, landing_dir: str) -> DataFrame
     return documents.read_documents(spark, path, docs.schema)
 
 
+def document_store_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store delivered lines as documents without a declared schema; return the fields of each collection."""
+    files = spark.read.parquet(table_path(landing_dir, "delivered_files"))
+    _, lines = delimited.parse_deliveries(files)
+    path = new_run_folder(spark, "document-store")
+    documents.write_collections(documents.line_documents(lines), path)
+    return documents.collection_fields(documents.read_collections(spark, path))
+
+
 def absences_document_readback(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store accepted absences as JSON documents and read them back."""
     absences = _absences(_landing(spark, landing_dir)).select(*SPECS[ABSENCES].columns)
@@ -564,11 +590,8 @@ def jdbc_roundtrip(
         column_types = None
     table = "EMPLOYEE"
     jdbc.write_table(employees, url, table, properties, mode="overwrite", column_types=column_types)
-    lower, upper = jdbc.key_bounds(employees, "employee_id")
-    read_url = url.replace(";create=true", "")
-    back = jdbc.read_table_in_ranges(
-        spark, read_url, table, "employee_id", lower or 0, (upper or 0) + 1, num_partitions, properties
-    )
+    bounds = jdbc.key_bounds(employees, "employee_id", num_partitions)
+    back = jdbc.read_table_in_ranges(spark, url.replace(";create=true", ""), table, "employee_id", bounds, properties)
     renamed = back.select([F.col(c).alias(c.lower()) for c in back.columns])
     return renamed.select([F.col(f.name).cast(f.dataType) for f in EMPLOYEE_SPEC.typed.fields])
 

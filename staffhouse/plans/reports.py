@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from staffhouse.session import broadcast_if_small
 
@@ -562,6 +563,74 @@ def employee_activity_profile(employees: DataFrame, reviews: DataFrame, absences
     )
 
 
+# Periods and pay --------------------------------------------------------------------
+
+
+def absence_periods(absences: DataFrame) -> DataFrame:
+    """Absence lines merged into continuous periods per employee.
+
+    A line covers as many calendar days as it counts, from its date on.  Lines that share
+    a day or follow each other without a free day are one period, also through other
+    lines.  Lines without employee, date or a day play no part.  Lines that begin on one
+    day are merged first, so an employee's periods are found among distinct days.
+
+    Columns: employee_id, first_day, last_day, days, absence_lines.
+    """
+    lines = absences.where("employee_id is not null and absence_date is not null and absence_days >= 1")
+    days = lines.groupBy("employee_id", F.col("absence_date").alias("begin")).agg(
+        F.date_add("begin", F.max("absence_days") - 1).alias("end"), F.count(F.lit(1)).alias("lines")
+    )
+    ahead = Window.partitionBy("employee_id").orderBy("begin")
+    reached = F.max("end").over(ahead.rowsBetween(Window.unboundedPreceding, -1))
+    joined = F.coalesce(F.col("begin") <= F.date_add(reached, 1), F.lit(False))
+    starts = days.withColumn("_starts", (~joined).cast("int"))
+    placed = starts.withColumn("_period", F.sum("_starts").over(ahead))
+    return (
+        placed.groupBy("employee_id", "_period")
+        .agg(F.min("begin").alias("first_day"), F.max("end").alias("last_day"), F.sum("lines").alias("absence_lines"))
+        .select(
+            "employee_id",
+            "first_day",
+            "last_day",
+            (F.datediff("last_day", "first_day") + 1).cast("long").alias("days"),
+            "absence_lines",
+        )
+    )
+
+
+def pay_gap_by_company(employees: DataFrame, companies: DataFrame) -> DataFrame:
+    """Exact median salaries of women and men per company, and the gap in percent of the men's.
+
+    Employees count who have a salary and are given as female or male, or as F or M, in
+    any letter case.  Medians are merged from counts per distinct salary, so a company
+    with very many employees needs no more memory than it has different salaries.
+
+    Columns: company_id, company_name, women, men, median_women, median_men, gap_percent.
+    """
+    sex = F.lower(F.trim("sex"))
+    woman, man = sex.isin("female", "f"), sex.isin("male", "m")
+    medians = (
+        employees.where(F.col("salary").isNotNull() & (woman | man))
+        .groupBy("company_id")
+        .agg(
+            F.count_if(woman).alias("women"),
+            F.count_if(man).alias("men"),
+            F.median(F.when(woman, F.col("salary"))).alias("median_women"),
+            F.median(F.when(man, F.col("salary"))).alias("median_men"),
+        )
+    )
+    gap = 100 * (F.col("median_men") - F.col("median_women")) / F.col("median_men")
+    return medians.join(companies.select("company_id", "company_name"), "company_id").select(
+        "company_id",
+        "company_name",
+        "women",
+        "men",
+        "median_women",
+        "median_men",
+        F.when(F.col("median_men") != 0, gap).alias("gap_percent"),
+    )
+
+
 # The standard reports -------------------------------------------------------------
 
 
