@@ -109,8 +109,8 @@ def mixing_plan(documents: DataFrame, evenness: float, most_passes: float, seed:
     )
 
 
-def _block(seed: int):
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS))
+def _block(seed: int, doc_id: str = "doc_id"):
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(BLOCKS))
 
 
 def mix_sources(
@@ -125,17 +125,23 @@ def mix_sources(
     a source without any text is read once.
     """
     plan = materialize(mixing_plan(documents, evenness, most_passes, seed), "mixture")
-    kept = [F.col(name) for name in documents.columns if name not in ("pass", "position", "weight")]
+    plan = broadcast_if_small(plan, max_rows=100_000).alias("_mixture")
+    kept = [
+        F.col(f"_documents.`{name}`") for name in documents.columns if name not in ("pass", "position", "weight")
+    ]
+    own = {name: F.col(f"_mixture.{name}") for name in plan.columns}
     # Within a block, documents come in another order in each pass.
-    inside = F.pmod(F.xxhash64("doc_id", "_pass", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    plan = broadcast_if_small(plan.withColumnsRenamed({"pass": "_pass", "weight": "_weight"}), max_rows=100_000)
-    return documents.join(
-        plan, F.col("source").eqNullSafe(F.col("_source")) & (_block(seed) == F.col("_block"))
+    drawn = F.xxhash64("_documents.doc_id", own["pass"], F.lit(seed))
+    inside = F.pmod(drawn, F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return documents.alias("_documents").join(
+        plan,
+        F.col("_documents.source").eqNullSafe(own["_source"])
+        & (_block(seed, "_documents.doc_id") == own["_block"]),
     ).select(
         *kept,
-        F.col("_pass").alias("pass"),
-        (F.col("_begin") + inside * F.col("_width")).alias("position"),
-        F.col("_weight").alias("weight"),
+        own["pass"].alias("pass"),
+        (own["_begin"] + inside * own["_width"]).alias("position"),
+        own["weight"].alias("weight"),
     )
 
 

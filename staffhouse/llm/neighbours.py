@@ -11,6 +11,7 @@ the window is as wide as the wanted share of their true neighbours needs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,26 +31,25 @@ _CELL = 2048
 def usable_vectors(embeddings: DataFrame, vector: str = "embedding") -> DataFrame:
     """Rows (vec_id, vector) that can be compared, one for each vec_id.
 
-    Leaves out vectors that are null, zero or hold a null or non-finite component, and
-    those of another length than most.  Of several vectors with one vec_id the smallest stays.
+    Leaves out vectors that are null, zero or hold a null or non-finite component.  Of several vectors with one vec_id the smallest stays.
     """
     numbers = F.transform(F.col(vector), lambda x: x.cast("double"))
     infinite = F.lit(float("inf"))
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinite))
     some = F.exists(numbers, lambda x: x != 0)
     good = embeddings.where(F.col("vec_id").isNotNull() & F.coalesce(finite & some, F.lit(False)))
-    length = good.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return (
-        good.where(F.size(vector) == (length["n"] if length else 0))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(numbers).alias("vector"))
-    )
+    return good.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(numbers).alias("vector"))
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
+def _by_length(rows: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Rows whose vectors have equally many components: only these can be compared."""
+    yield from rows.groupby(rows["vector"].map(len))
+
+
 def _nearest(queries: pd.DataFrame, ids: np.ndarray, vectors: np.ndarray, count: int) -> pd.DataFrame:
     """The best ``count`` of ``vectors`` for each query, ties to the smaller id."""
     order = np.argsort(ids, kind="stable")
@@ -79,29 +79,36 @@ def compare_with_all(queries: pd.DataFrame, candidates: DataFrame, count: int) -
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield _nearest(queries, batch["vec_id"].to_numpy(), _matrix(batch["vector"]), count)
+            for length, alike in _by_length(batch):
+                asked = queries[queries["vector"].map(len) == length]
+                if len(asked):
+                    yield _nearest(asked, alike["vec_id"].to_numpy(), _matrix(alike["vector"]), count)
 
     return _best(candidates.select("vec_id", "vector").mapInPandas(compare, _FOUND), count)
 
 
 def _curve_places(vectors: DataFrame, curves: int, seed: int) -> DataFrame:
-    """Rows (curve, vec_id, place), place being the vector's number on that curve."""
+    """Rows (curve, vec_id, place), place being the vector's number on that curve.
+
+    Vectors of each length have curves of their own.
+    """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            points = _matrix(batch["vector"])
+        for length, alike in chain.from_iterable(map(_by_length, batches)):
+            points = _matrix(alike["vector"])
             points /= np.linalg.norm(points, axis=1, keepdims=True)
             random = np.random.default_rng(seed)
             for curve in range(curves):
-                axes = random.normal(size=(points.shape[1], _DIMENSIONS))
+                axes = random.normal(size=(length, _DIMENSIONS))
                 shift = random.uniform(-0.25, 0.25, _DIMENSIONS)
                 # A projected component is within 4 nearly always; the rest go to the border.
                 cells = np.clip((points @ axes / 8 + 0.5 + shift / 2) * 2**_BITS, 0, 2**_BITS - 1)
                 yield pd.DataFrame(
-                    {"curve": curve, "key": hilbert_keys(cells.astype(np.int64), _BITS), "vec_id": batch["vec_id"]}
+                    {
+                        "curve": length * curves + curve,
+                        "key": hilbert_keys(cells.astype(np.int64), _BITS),
+                        "vec_id": alike["vec_id"],
+                    }
                 )
 
     keyed = vectors.select("vec_id", "vector").mapInPandas(keys, "curve int, key long, vec_id long")
@@ -127,7 +134,7 @@ def nearest_neighbours(
     queries: DataFrame,
     count: int = 5,
     curves: int = 8,
-    recall: float = 0.97,
+    recall: float = 0.94,
     measured_queries: int = 100,
     seed: int = 5,
 ) -> DataFrame:

@@ -56,8 +56,8 @@ def _with_features(addresses: DataFrame) -> DataFrame:
 
     def trigrams(kind: str) -> Column:
         marked = F.concat(F.lit("^"), F.col(kind), F.lit("$ "))
-        places = F.sequence(F.lit(1), F.length(marked) - 2)
-        return F.transform(places, lambda k: F.concat(F.lit(kind), F.substring(marked, k, F.lit(3))))
+        found = F.regexp_extract_all(marked, F.lit("(?s)(?=(...))"), F.lit(1))
+        return F.transform(found, lambda gram: F.concat(F.lit(kind), gram))
 
     grams = addresses.withColumn("_grams", F.concat(trigrams("host"), trigrams("path")))
     hashed = HashingTF(numFeatures=1 << 12, binary=True, inputCol="_grams", outputCol="features")
@@ -91,7 +91,8 @@ def filter_urls(pages: DataFrame, model: LogisticRegressionModel, rules: tuple =
     they should be few.
     """
     host, path = host_and_path(F.col("url"))
-    parsed = pages.withColumns({"host": host, "path": path})
+    # The page's own columns are out of the way of those that the regression adds.
+    parsed = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
     rule = verdict = F.lit(None).cast("string")
     for name, start, said in sorted(rules, key=lambda rule: len(rule[0] + rule[1])):
         fits = F.col("path").startswith(start) & (
@@ -101,8 +102,8 @@ def filter_urls(pages: DataFrame, model: LogisticRegressionModel, rules: tuple =
         verdict = F.when(fits, F.lit(said)).otherwise(verdict)
     judged = model.setPredictionCol("_blocked").transform(_with_features(parsed))
     learned = F.when(F.col("_blocked") == 1.0, F.lit("block")).otherwise(F.lit("allow"))
-    columns = [name for name in parsed.columns if name not in ("rule", "verdict")]
-    return judged.select(*columns, rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"))
+    own = [F.col("page")[name].alias(name) for name in pages.columns if name not in ("host", "path", "rule", "verdict")]
+    return judged.select(*own, "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"))
 
 
 def page_verdicts(spark, folder: str) -> DataFrame:

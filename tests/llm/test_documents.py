@@ -116,7 +116,7 @@ def test_shards_have_equal_rows_and_mixtures(documents):
 
 def test_mixture_lifts_small_sources_and_keeps_all_rows(spark):
     rows = [(k, "x" * 400, None, "large" if k < 3000 else f"small{k % 4}", 1, "", 0) for k in range(4000)]
-    documents = spark.createDataFrame(rows, SCHEMA)
+    documents = spark.createDataFrame(rows, SCHEMA).withColumns({"_block": F.lit(1), "_source": F.lit(1), "pass": F.lit(9)})
     found = mix_sources(documents, evenness=0.99, most_passes=3).collect()
     assert {row["doc_id"] for row in found} == set(range(4000))
     counts = Counter(row["source"] for row in found)

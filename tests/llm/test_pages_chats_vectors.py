@@ -20,9 +20,10 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
         "http://online-casino-jackpot.test/slots": ("online-casino-jackpot.test", "/slots", None, "block"),
         "http://www.river-museum.test/history": ("www.river-museum.test", "/history", None, "allow"),
     }
-    pages = spark.createDataFrame([*((u, "old") for u in urls), (None, "old")], "url string, host string")
+    rows = [(url, "old", 1, 2, 3) for url in [*urls, None]]
+    pages = spark.createDataFrame(rows, "url string, host string, features int, probability int, page int")
     found = filter_urls(pages, train_url_model(labelled_urls(spark))).collect()
-    assert len(found) == len(urls) + 1
+    assert len(found) == len(urls) + 1 and {(row["features"], row["page"]) for row in found} == {(1, 3)}
     for row in found:
         host, path, rule, verdict = urls.get(row["url"], ("", "", None, None))
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
@@ -55,8 +56,10 @@ def test_neighbours_equal_a_full_comparison(spark):
     odd = [(900, None), (901, [0.0] * 12), (902, [None] * 12), (903, [float("nan")] * 12), (904, [1.0]), (None, [1.0] * 12)]
     table = spark.createDataFrame(rows + rows[:5] + odd, "vec_id long, embedding array<double>")
     vectors = usable_vectors(table)
-    assert vectors.count() == 600
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0").select("vec_id")).collect()
+    # The vector of another length has nothing to be compared with.
+    assert vectors.count() == 601
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0 or vec_id = 904").select("vec_id")).collect()
+    assert not [row for row in found if 904 in (row["query_id"], row["vec_id"])]
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
     hits = 0
     for query in range(0, 600, 20):
