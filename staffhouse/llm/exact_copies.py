@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffhouse.operators.keys import ROW_ID, with_row_id
-from staffhouse.session import materialize
+from staffhouse.session import broadcast_if_small, materialize
 
 HASH_BITS = 48
 # Documents in a block, as a power of two, and hashes that one owner receives, about.
@@ -165,8 +165,8 @@ def find_copies(documents: DataFrame) -> DataFrame:
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row for each text, columns unchanged."""
     rows = with_row_id(documents)
-    dropped = find_copies(rows).where("not kept").select(ROW_ID)
-    return rows.join(dropped, ROW_ID, "left_anti").select(*documents.columns)
+    dropped = materialize(find_copies(rows).where("not kept").select(ROW_ID), "dropped")
+    return rows.join(broadcast_if_small(dropped), ROW_ID, "left_anti").select(*documents.columns)
 
 
 def document_copies(spark, folder: str) -> DataFrame:

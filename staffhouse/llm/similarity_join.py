@@ -30,7 +30,7 @@ from staffhouse.llm.batches import RowBuffer, rows_of
 from staffhouse.llm.components import connected_components
 from staffhouse.llm.shingles import ShingleHasher, mix
 from staffhouse.operators.keys import ROW_ID, with_row_id
-from staffhouse.session import materialize
+from staffhouse.session import broadcast_if_small, materialize
 
 # Lower ends of the size bands; one band is about half as wide again as it is high.
 _BANDS = [1]
@@ -169,6 +169,8 @@ def _full_sets(documents: DataFrame, sets: DataFrame, pairs: DataFrame, width: i
         .groupBy("set_id")
         .agg(F.min(F.struct("file", "row")).alias(ROW_ID))
     )
+    # Measured first: if the rows are few, only these texts leave the scan.
+    holders = broadcast_if_small(materialize(holders, "holders"))
     texts = documents.select(ROW_ID, "text").join(holders, ROW_ID)
     schema = pa.schema([("set_id", pa.int64()), ("hashes", pa.list_(pa.int64()))])
 
@@ -231,18 +233,13 @@ def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(placed.join(split.select("key"), "key", "left_semi"), "segments")
 
 
-def _next_hubs(members: DataFrame, turn: int) -> DataFrame:
-    """Another set of each segment beside those of other components."""
-    drawn = F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", F.lit(turn))).alias("_hub")
-    joined = members.join(members.groupBy("key").agg(drawn), "key").where(F.col("root") != F.col("_hub.root"))
-    hub = F.col("_hub.set_id")
-    return joined.select(F.least(hub, "set_id").alias("hub"), F.greatest(hub, "set_id").alias("set_id"))
-
-
 def _pairs_across(members: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """All pairs of one segment but different components, where a link is possible."""
-    coarse = _PARITY[:8]
-    known = materialize(members.join(facts.select("set_id", "n", *coarse), "set_id"), "segments")
+    # The sketch at half its length says nearly as much, and travels with each segment.
+    half = len(_PARITY) // 2
+    coarse = _PARITY[:half]
+    folded = [F.col(p).bitwiseXOR(F.col(other)).alias(p) for p, other in zip(coarse, _PARITY[half:], strict=True)]
+    known = materialize(members.join(facts.select("set_id", "n", *folded), "set_id"), "segments")
     a, b = known.alias("a"), known.alias("b")
     pairs = a.join(
         b,
@@ -272,21 +269,15 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     facts = sets.where("set_id is not null").groupBy("set_id").agg(
         F.first("n_shingles").alias("n"), *[F.first(p).alias(p) for p in _PARITY]
     )
-    # Each set is tested against one other of each of its segments, the smallest at first.
-    # Two more turns with other sets join most of what belongs together.
-    found = _verified(_hub_pairs(shared, facts, percent), documents, sets, width, percent)
-    links, roots = found, connected_components(found)
+    # Each set is tested against the smallest one of each of its segments first.  That joins
+    # most of what belongs together; the rest is compared pair by pair, across components only.
+    links = _verified(_hub_pairs(shared, facts, percent), documents, sets, width, percent)
+    roots = connected_components(links)
     members = shared.select("key", "set_id").union(shared.select("key", F.col("hub").alias("set_id")).distinct())
     members = _open_members(members, roots)
-    for turn in range(2):
-        found = _verified(_hub_pairs(_next_hubs(members, turn), facts, percent), documents, sets, width, percent)
-        links = links.union(found)
-        roots = connected_components(links)
-        members = _open_members(members.select("key", "set_id"), roots)
-    # What no such test has joined is compared pair by pair, across components only.
-    found = _verified(_pairs_across(members, facts, percent), documents, sets, width, percent)
-    if not found.isEmpty():
-        roots = connected_components(links.union(found))
+    more = _verified(_pairs_across(members, facts, percent), documents, sets, width, percent)
+    if not more.isEmpty():
+        roots = connected_components(links.union(more))
 
     row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "file", "row")
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min(row).alias("_least"))
@@ -311,8 +302,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 def drop_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row for each component, columns unchanged."""
     rows = with_row_id(documents)
-    dropped = similar_documents(rows, width, percent).where("not first").select(ROW_ID)
-    return rows.join(dropped, ROW_ID, "left_anti").select(*documents.columns)
+    dropped = materialize(similar_documents(rows, width, percent).where("not first").select(ROW_ID), "dropped")
+    return rows.join(broadcast_if_small(dropped), ROW_ID, "left_anti").select(*documents.columns)
 
 
 def documents_by_similarity(spark, folder: str) -> DataFrame:
