@@ -7,8 +7,7 @@ segments that differ never exceeds the size of the symmetric difference.  Two
 documents similar enough to link differ in at most ``d`` shingles, ``d``
 following from their sizes.  With more than ``d`` segments they must agree on
 one, and an ordinary equi-join on segments finds every such pair.  A second, finer parity
-sketch, with one bit for each of up to a thousand shares of the hashes, rules out nearly
-all pairs that only come close.  Only sets that are left in a pair are read again in full
+sketch, with up to two thousand bits, rules out nearly all pairs that only come close.  Only sets that are left in a pair are read again in full
 and compared.
 
 Equal sets are one node throughout, so copies are never paired with each other.
@@ -19,7 +18,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,9 @@ while _BANDS[-1] < 2**40:
     _BANDS.append(_BANDS[-1] * 3 // 2 + 1)
 
 # Columns of the sketch in which each shingle flips one bit, 64 bits each.
-_PARITY = [f"p{word}" for word in range(16)]
+_PARITY = [f"p{word}" for word in range(32)]
+# Sets from this size on are compared by the whole sketch, as they fill a shorter one.
+_LARGE = 1024
 
 
 @cache
@@ -200,13 +201,20 @@ def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame, width: in
     return materialize(verified, "links")
 
 
-def _may_link(percent: int, parity: list[str]) -> Column:
+def _folded(words: int) -> list[Column]:
+    """The sketch with only so many words, each the parity of those it stands for."""
+    return [
+        reduce(Column.bitwiseXOR, [F.col(p) for p in _PARITY[word::words]]).alias(_PARITY[word]) for word in range(words)
+    ]
+
+
+def _may_link(percent: int, words: int) -> Column:
     """Whether the sizes and parity bits of the sets ``a`` and ``b`` leave room for a link.
 
     The bits that differ are no more than the shingles that differ, so no link is lost.
     """
     size, other = F.col("a.n"), F.col("b.n")
-    flipped = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in parity), F.lit(0))
+    flipped = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY[:words]), F.lit(0))
     return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (
         flipped * (100 + percent) <= (size + other) * (100 - percent)
     )
@@ -214,12 +222,14 @@ def _may_link(percent: int, parity: list[str]) -> Column:
 
 def _hub_pairs(shared: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """The pairs (hub, set_id) of ``shared``, once each, where a link is possible; named a and b."""
+    words = len(_PARITY) // 2
+    facts = facts.select("set_id", "n", *_folded(words))
     return (
         shared.select("hub", F.col("set_id").alias("member"))
         .distinct()
         .join(facts.alias("a"), F.col("hub") == F.col("a.set_id"))
         .join(facts.alias("b"), F.col("member") == F.col("b.set_id"))
-        .where(_may_link(percent, _PARITY))
+        .where(_may_link(percent, words))
         .select(F.col("hub").alias("a"), F.col("member").alias("b"))
     )
 
@@ -235,20 +245,26 @@ def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _pairs_across(members: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """All pairs of one segment but different components, where a link is possible."""
-    # The sketch at half its length says nearly as much, and travels with each segment.
-    half = len(_PARITY) // 2
-    coarse = _PARITY[:half]
-    folded = [F.col(p).bitwiseXOR(F.col(other)).alias(p) for p, other in zip(coarse, _PARITY[half:], strict=True)]
-    known = materialize(members.join(facts.select("set_id", "n", *folded), "set_id"), "segments")
-    a, b = known.alias("a"), known.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.set_id") < F.col("b.set_id"))
-        & (F.col("a.root") != F.col("b.root"))
-        & _may_link(percent, coarse),
-    )
-    return _hub_pairs(pairs.select(F.col("a.set_id").alias("hub"), F.col("b.set_id").alias("set_id")), facts, percent)
+    found = []
+    # A short sketch travels with the segments of small sets, the whole one with those of
+    # large sets and of others that are near enough in size to link with them.
+    for words, sizes, larger in (
+        (8, F.col("n") < _LARGE, F.lit(True)),
+        (len(_PARITY), F.col("n") * 100 >= _LARGE * percent, F.greatest("a.n", "b.n") >= _LARGE),
+    ):
+        known = members.join(facts.where(sizes).select("set_id", "n", *_folded(words)), "set_id")
+        a, b = known.alias("a"), known.alias("b")
+        pairs = a.join(
+            b,
+            (F.col("a.key") == F.col("b.key"))
+            & (F.col("a.set_id") < F.col("b.set_id"))
+            & (F.col("a.root") != F.col("b.root"))
+            & larger
+            & _may_link(percent, words),
+        )
+        pairs = pairs.select(F.col("a.set_id").alias("hub"), F.col("b.set_id").alias("set_id")).distinct()
+        found.append(materialize(pairs, "pairs"))
+    return _hub_pairs(found[0].union(found[1]), facts, percent)
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

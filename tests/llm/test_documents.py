@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staffhouse.llm import similarity_join
 from staffhouse.llm.byte_pairs import BytePairTokenizer, default_tokenizer, tokenize_documents
 from staffhouse.llm.exact_copies import drop_copies, find_copies, rice_decode, rice_encode
 from staffhouse.llm.language import fit_language_model, identify_languages
@@ -53,8 +54,9 @@ def _shingles(text, width):
     return {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_components_equal_those_of_all_pairs(documents, width, percent):
+@pytest.mark.parametrize(("width", "percent", "large"), [(3, 90, 1024), (5, 80, 150), (5, 80, 1)])
+def test_components_equal_those_of_all_pairs(documents, monkeypatch, width, percent, large):
+    monkeypatch.setattr(similarity_join, "_LARGE", large)
     rows = [(row["doc_id"], _shingles(row["text"], width)) for row in documents.collect()]
     groups = [{k} for k in range(len(rows))]
     for a, b in itertools.combinations(range(len(rows)), 2):
