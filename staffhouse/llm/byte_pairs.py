@@ -27,8 +27,8 @@ from pyspark.sql.types import StructType
 
 # How byte-level tokenizers split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_REMEMBERED_WORDS = 250_000
-_ROWS_AT_A_TIME = 256
+_REMEMBERED_WORDS = 120_000
+_ROWS_AT_A_TIME = 128
 # Words of up to so many bytes are merged side by side, in trees of the next power of two.
 _SIDE_BY_SIDE = 64
 # A leaf of the tree holds the rank of a pair above its place, so the least leaf is the
