@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,11 +133,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, and rejected.
     """
 
-    @F.pandas_udf("lang_pred string, score double, rejected boolean")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kinds = [("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]
+
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A few texts at a time become Python objects, however many a batch holds.
         for texts in batches:
-            rows = [model.predict(text) if text is not None else (UNKNOWN, 0.0, True) for text in texts]
-            yield pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
+            rows = []
+            for start in range(0, len(texts), 256):
+                for text in texts.slice(start, 256).to_pylist():
+                    rows.append(model.predict(text) if text is not None else (UNKNOWN, 0.0, True))
+            yield pa.array([dict(zip(("lang_pred", "score", "rejected"), row, strict=True)) for row in rows], pa.struct(kinds))
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     found = documents.withColumn("_language", predict(lettered))
