@@ -29,7 +29,7 @@ from staffhouse.llm.batches import RowBuffer, rows_of
 from staffhouse.llm.components import connected_components
 from staffhouse.llm.shingles import ShingleHasher, mix
 from staffhouse.operators.keys import ROW_ID, with_row_id
-from staffhouse.session import broadcast_if_small, materialize
+from staffhouse.session import broadcast_if_small, materialize, temporary_tables
 
 # Lower ends of the size bands; one band is about half as wide again as it is high.
 _BANDS = [1]
@@ -186,7 +186,11 @@ def _full_sets(documents: DataFrame, sets: DataFrame, pairs: DataFrame, width: i
 
 def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
-    pairs = materialize(pairs, "pairs")
+    with temporary_tables(documents.sparkSession):
+        return _compared(materialize(pairs, "pairs"), documents, sets, width, percent)
+
+
+def _compared(pairs: DataFrame, documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     full = materialize(_full_sets(documents, sets, pairs, width), "sets")
     left = full.select(F.col("set_id").alias("a"), F.col("hashes").alias("_a"))
     right = full.select(F.col("set_id").alias("b"), F.col("hashes").alias("_b"))
@@ -198,7 +202,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame, width: in
         .where(F.col("_common") * 100 >= (F.col("_total") - F.col("_common")) * percent)
         .select("a", "b")
     )
-    return materialize(verified, "links")
+    return materialize(verified, "links", lasting=True)
 
 
 def _folded(words: int) -> list[Column]:
@@ -267,19 +271,13 @@ def _pairs_across(members: DataFrame, facts: DataFrame, percent: int) -> DataFra
     return _hub_pairs(found[0].union(found[1]), facts, percent)
 
 
-def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents by the links between them.
+def _row() -> Column:
+    """What orders the documents of a component; the least one stands for it."""
+    return F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "file", "row")
 
-    ``documents`` needs doc_id and text; other columns are ignored.  Two documents
-    link when ``100 * common shingles >= percent * all their shingles``.  Returns one
-    row per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable
-    over links), first (whether the row stands for its component) and the row's
-    physical id.  A null, empty or blank text has no shingles, links with nothing and
-    is its own component.  Copies link with each other, repeated rows too.  A null
-    doc_id is never the smallest unless all are null.
-    """
-    documents = with_row_id(documents)
-    sets = materialize(shingle_sets(documents, width), "shingles")
+
+def _named_sets(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows (set_id, _component): the least document of each set's component."""
     shared = materialize(_segment_members(documents, width, percent), "segments")
 
     facts = sets.where("set_id is not null").groupBy("set_id").agg(
@@ -295,8 +293,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
-    row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "file", "row")
-    classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min(row).alias("_least"))
+    classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min(_row()).alias("_least"))
     placed = materialize(
         classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "set_id", "_least", F.coalesce("root", "set_id").alias("_root")
@@ -304,8 +301,25 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
         "components",
     )
     least = placed.groupBy("_root").agg(F.min("_least").alias("_component"))
-    named = materialize(placed.join(least, "_root").select("set_id", "_component"), "components")
-    component = F.when(F.col("set_id").isNull(), row).otherwise(F.col("_component"))
+    return placed.join(least, "_root").select("set_id", "_component")
+
+
+def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents by the links between them.
+
+    ``documents`` needs doc_id and text; other columns are ignored.  Two documents
+    link when ``100 * common shingles >= percent * all their shingles``.  Returns one
+    row per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable
+    over links), first (whether the row stands for its component) and the row's
+    physical id.  A null, empty or blank text has no shingles, links with nothing and
+    is its own component.  Copies link with each other, repeated rows too.  A null
+    doc_id is never the smallest unless all are null.
+    """
+    documents = with_row_id(documents)
+    sets = materialize(shingle_sets(documents, width), "shingles")
+    with temporary_tables(documents.sparkSession):
+        named = materialize(_named_sets(documents, sets, width, percent), "components", lasting=True)
+    component = F.when(F.col("set_id").isNull(), _row()).otherwise(F.col("_component"))
     return sets.join(named, "set_id", "left").select(
         "doc_id",
         "n_shingles",
@@ -318,7 +332,9 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 def drop_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row for each component, columns unchanged."""
     rows = with_row_id(documents)
-    dropped = materialize(similar_documents(rows, width, percent).where("not first").select(ROW_ID), "dropped")
+    with temporary_tables(documents.sparkSession):
+        found = similar_documents(rows, width, percent).where("not first").select(ROW_ID)
+        dropped = materialize(found, "dropped", lasting=True)
     return rows.join(broadcast_if_small(dropped), ROW_ID, "left_anti").select(*documents.columns)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
 from staffhouse.operators.keys import remap_keys, sequential_index, with_row_id
-from staffhouse.session import broadcast_if_small
+from staffhouse.session import broadcast_if_small, materialize, temporary_tables
 
 
 def test_remap_rewrites_known_ids_and_keeps_the_rest(spark):
@@ -51,3 +54,19 @@ def test_sized_conf_scales_with_input():
     large = sized_conf(100 << 40, cores=8000)
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_temporary_tables_go_and_lasting_ones_stay(spark):
+    def folder(table):
+        return os.path.dirname(urlparse(table.inputFiles()[0]).path)
+
+    with temporary_tables(spark):
+        with temporary_tables(spark):
+            inner = folder(materialize(spark.range(3)))
+            lasting = materialize(spark.range(4), lasting=True)
+        assert not os.path.exists(inner)
+        assert lasting.count() == 4
+        result = materialize(lasting.where("id > 1"), lasting=True)
+        lasting = folder(lasting)
+    assert not os.path.exists(lasting)
+    assert sorted(row["id"] for row in result.collect()) == [2, 3]
