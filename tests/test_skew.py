@@ -67,3 +67,35 @@ def test_hot_employee_is_split(spark, tmp_path):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_lines_of_known_employees_are_not_shuffled(spark, tmp_path):
+    # Made-up rows: more employees than a broadcast may take, and one unknown id.
+    landing = write_landing(
+        spark,
+        str(tmp_path / "landing"),
+        {
+            "deliveries": [
+                (1, "employee.csv", "Employee", EMP_HEADER, at(1)),
+                (2, "absences.csv", "Absences", "Employee_ID;Absence_Days;Absence_Date", at(2)),
+            ],
+            "employee": [
+                (i * 7919, f"person_{i}", "40", "Male", "Single", "3", 1, "Contract", "1/1/2010 0:00", "100", 1, i)
+                for i in range(1, 5001)
+            ],
+            "absences": [(7919, 1, "2025-01-02", 2, n) for n in range(1, 2001)] + [(5, 1, "2025-01-02", 2, 2001)],
+        },
+    )
+    employees = load_employee(landing).materialized()
+    previous = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",)}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+        flagged = load_absences(landing, employees).flagged
+        rows = flagged.collect()
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "Exchange hashpartitioning" not in plan
+    assert [r["employee_id"] for r in rows if r["reason"] == "orphan"] == [5]
+    assert len(rows) == 2001
