@@ -108,8 +108,11 @@ def load_new_files(files: DataFrame, warehouse: VersionedWarehouse) -> DataFrame
         files = files.join(draft.read(RECEIVED).select("delivery_id"), "delivery_id", "left_anti")
     parsed, lines = parse_deliveries(files)
     deliveries, lines = materialize(parsed, "deliveries"), materialize(lines, "delivered-lines")
+    # Typed once: the key check, the loads and the rejects all read these lines again.
     named = {
-        name: landing_lines(lines.where(F.col("target") == name), name).withColumn("table_name", F.lit(name))
+        name: materialize(landing_lines(lines.where(F.col("target") == name), name), "landed-lines").withColumn(
+            "table_name", F.lit(name)
+        )
         for name in SPECS
     }
     if not deliveries.isEmpty():

@@ -155,19 +155,27 @@ def landing_lines(lines: DataFrame, table_name: str) -> DataFrame:
     where a text does not fit its column and reads as NULL, and NULL for sound lines.
     """
     spec = SPECS[table_name]
+    fields = [f for f in LANDING_SCHEMAS[spec.landing].fields if f.name not in ("delivery_id", "line_no")]
+    header_names = {h.lower(): h for h in spec.header}
+    # Every text is picked from its line once; what follows reads it several times.
+    picked = lines.select(
+        *[
+            F.get("fields", (F.array_position("names", F.lit(header_names[f.name])) - 1).cast("int")).alias(f"_{f.name}")
+            for f in fields
+        ],
+        "delivery_id",
+        "line_no",
+        (F.size("fields") != F.size("names")).alias("_uneven"),
+    )
     columns, misread = [], F.lit(False)
-    for field in LANDING_SCHEMAS[spec.landing].fields:
-        if field.name in ("delivery_id", "line_no"):
-            continue
-        header_name = next(h for h in spec.header if h.lower() == field.name)
-        index = F.array_position("names", F.lit(header_name)).cast("int")
-        text = F.when(index > 0, F.try_element_at("fields", index))
+    for field in fields:
+        text = F.col(f"_{field.name}")
         text = F.when(text != F.lit(""), text)
         value = text.try_cast(field.dataType)
         misread = misread | (text.isNotNull() & value.isNull())
         columns.append(value.alias(field.name))
-    fault = F.when(F.size("fields") != F.size("names"), F.lit("fields")).when(misread, F.lit("value"))
-    return lines.select(*columns, "delivery_id", "line_no", fault.alias("fault"))
+    fault = F.when(F.col("_uneven"), F.lit("fields")).when(misread, F.lit("value"))
+    return picked.select(*columns, "delivery_id", "line_no", fault.alias("fault"))
 
 
 def read_delimited_deliveries(

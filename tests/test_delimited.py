@@ -10,7 +10,7 @@ import datetime as dt
 import numpy as np
 
 from staffhouse.sources import delimited
-from staffhouse.sources.delimited import parse_deliveries, read_delimited_deliveries
+from staffhouse.sources.delimited import landing_lines, parse_deliveries, read_delimited_deliveries
 
 
 def _write(path, lines):
@@ -130,3 +130,15 @@ def test_quoted_line_breaks_across_blocks(spark, monkeypatch, tmp_path):
         assert [row["fields"] for row in lines.orderBy("line_no").collect()] == _lines_of(text)[1:]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_every_text_is_picked_from_its_line_once(spark):
+    # A made-up line.
+    names = ["Company_ID", "Company_Name", "Country"]
+    lines = spark.createDataFrame(
+        [(1, 1, names, ["7", "Acme", ""])], "delivery_id long, line_no long, names array<string>, fields array<string>"
+    )
+    landed = landing_lines(lines, "Company")
+    plan = landed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position(") <= len(names)
+    assert [tuple(row) for row in landed.collect()] == [(7, "Acme", None, 1, 1, None)]
