@@ -1,7 +1,9 @@
 """A warehouse load that can stop after any step and resume where it stopped.
 
 The deliveries of each table are taken in load order (received_at, then
-delivery_id) and cut into steps of ``deliveries_per_step`` files; lines
+delivery_id) and cut into steps of ``deliveries_per_step`` files, or of more where
+that would make too many steps: each reads the keys stored before it and starts
+several jobs, so their number must not grow with the deliveries.  Lines
 whose delivery is unknown or names another table go with the table's last
 step.  Tables load in warehouse order, parents first, so children are
 checked against the complete Employee table, exactly as one uninterrupted
@@ -39,6 +41,7 @@ from staffhouse.sources.warehouse import REJECTS, WarehouseStore
 STEPS = "_steps"
 PROGRESS = "_progress"
 STEP = "_step"
+MOST_STEPS = 8  # of one table; a stop loses at most this part of its work
 
 
 def plan_steps(landing: Landing, deliveries_per_step: int) -> DataFrame:
@@ -46,7 +49,9 @@ def plan_steps(landing: Landing, deliveries_per_step: int) -> DataFrame:
 
     One row per table and delivery: table_name, delivery_id, step.  A delivery
     counts for every table that holds lines of it, whatever its target says, so
-    the first line of a key is the same for any step size.
+    the first line of a key is the same for any step size.  Steps hold
+    ``deliveries_per_step`` deliveries, or an equal share if a table has more than
+    ``MOST_STEPS`` times as many.
     """
     arrivals = landing.deliveries.select("delivery_id", "received_at")
     used = reduce(
@@ -57,16 +62,18 @@ def plan_steps(landing: Landing, deliveries_per_step: int) -> DataFrame:
         ],
     )
     order = Window.partitionBy("table_name").orderBy("received_at", "delivery_id")
-    step = F.floor((F.row_number().over(order) - 1) / deliveries_per_step).cast("int")
+    share = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("table_name")) / MOST_STEPS)
+    size = F.greatest(F.lit(deliveries_per_step), share)
+    step = F.floor((F.row_number().over(order) - 1) / size).cast("int")
     return used.join(arrivals, "delivery_id").select("table_name", "delivery_id", step.alias("step"))
 
 
 def _step_lines(landing: Landing, steps: DataFrame, table_name: str, step: int, last: int) -> DataFrame:
     """Landing lines of one step; the last step also takes lines of unplanned deliveries.
 
-    A step names at most ``deliveries_per_step`` files, so its ids are fetched
-    and filtered with ``IN``, which reaches the Parquet scan and skips row
-    groups of other deliveries.
+    A step's delivery ids are one short value per file, so they are fetched and
+    filtered with ``IN``, which reaches the Parquet scan and skips row groups of
+    other deliveries.
     """
     lines = landing.lines(table_name)
     if SPECS[table_name].key:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffhouse.plans import reports
-from staffhouse.plans.restart import STEP, RestartableLoad
+from staffhouse.plans.restart import MOST_STEPS, STEP, RestartableLoad, plan_steps
 from staffhouse.plans.warehouse import plan_warehouse_load
 from staffhouse.schema import EMPLOYEE_SPEC, LINEAGE, SPECS
 from staffhouse.sources.landing import read_landing_table
@@ -199,3 +199,19 @@ def test_watermarked_months_close_and_drop_late_lines(spark, tmp_path):
     # January closed when June arrived; the late January line came after and is dropped.
     # June closed when December arrived; December is still open.
     assert final == {("2025-01-01", 5, 2), ("2025-06-01", 5, 1)}
+
+
+def test_steps_do_not_grow_with_the_deliveries(spark, tmp_path):
+    # Made-up deliveries of one company line each.
+    count = 100
+    landing = write_landing(
+        spark,
+        str(tmp_path / "landing"),
+        {
+            "deliveries": [(k, f"company_{k}.csv", "Company", "Company_ID;Company_Name;Country", at(1)) for k in range(count)],
+            "company": [(k, f"company {k}", "France", k, 1) for k in range(count)],
+        },
+    )
+    steps = plan_steps(landing, 1).groupBy("step").count().collect()
+    assert sorted(row["step"] for row in steps) == list(range(MOST_STEPS))
+    assert sum(row["count"] for row in steps) == count
