@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from staffhouse.operators.conformance import flag_orphans
 from staffhouse.plans.load import load_absences, load_employee
 from staffhouse.plans.reports import absence_totals_by_employee
 
@@ -99,3 +100,25 @@ def test_lines_of_known_employees_are_not_shuffled(spark, tmp_path):
     assert "Exchange hashpartitioning" not in plan
     assert [r["employee_id"] for r in rows if r["reason"] == "orphan"] == [5]
     assert len(rows) == 2001
+
+
+def test_many_unknown_ids_leave_the_lines_where_they_are(spark):
+    # Made-up ids on both sides of zero and at the ends of their type.
+    ends = [-(2**63), 2**63 - 1, None]
+    rows = spark.createDataFrame(
+        [(i, None, 1, n) for n, i in enumerate([*range(-5000, 5000), *ends, -(2**63)])],
+        "employee_id long, reason string, delivery_id long, line_no long",
+    )
+    known = spark.createDataFrame([(i,) for i in [*range(-5000, 5000, 3), 2**63 - 1, None]], "employee_id long")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+        flagged = flag_orphans(rows, known)
+        found = flagged.collect()
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange hashpartitioning" not in plan
+    orphans = sorted(r["employee_id"] for r in found if r["reason"] == "orphan")
+    assert orphans == sorted([-(2**63)] * 2 + [i for i in range(-5000, 5000) if (i + 5000) % 3])
+    assert len(found) == rows.count()
