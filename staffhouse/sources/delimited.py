@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
 from staffhouse.schema import LANDING_SCHEMAS, SPECS
-from staffhouse.session import materialize
+from staffhouse.session import broadcast_if_small, materialize
 
 _INSIDE = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"({_INSIDE})"([^;\r\n]*+)'
@@ -124,10 +124,11 @@ def _parsed(files: DataFrame, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(F.array_join("names", ";"), F.lit("")).alias("header"),
         "received_at",
     )
+    # One row per file meets the lines, which so stay where they are.
+    named = materialize(headers.join(files.select("delivery_id", "target"), "delivery_id"), "headers")
     data = (
         lines.where("number > 0")
-        .join(headers, "delivery_id")
-        .join(files.select("delivery_id", "target"), "delivery_id")
+        .join(broadcast_if_small(named), "delivery_id")
         .select("delivery_id", "target", F.col("number").alias("line_no"), "names", "fields")
     )
     return deliveries, data

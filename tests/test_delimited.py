@@ -142,3 +142,20 @@ def test_every_text_is_picked_from_its_line_once(spark):
     plan = landed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_position(") <= len(names)
     assert [tuple(row) for row in landed.collect()] == [(7, "Acme", None, 1, 1, None)]
+
+
+def test_lines_are_not_shuffled_to_meet_their_headers(spark):
+    text = "Company_ID;Company_Name;Country\n" + "".join(f"{i};Firm {i};Norway\n" for i in range(500))
+    files = spark.createDataFrame(
+        [(i, f"{i}.csv", "Company", dt.datetime(2024, 1, i), text) for i in range(1, 4)],
+        "delivery_id long, batch_file string, target string, received_at timestamp_ntz, content string",
+    )
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+        _, lines = parse_deliveries(files)
+        assert lines.count() == 1500
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange hashpartitioning" not in plan
