@@ -181,6 +181,16 @@ def test_hire_instant_matches_reference_rule(spark, parts):
     assert got == [python_hire_instant(t) for t in texts]
 
 
+def test_delivered_dates_are_read_with_cheap_steps(spark):
+    # Splits by an expression and a date format per value took most of a load's time.
+    df = spark.range(1).select(F.col("id").cast("string").alias("v"))
+    read = df.select(parse_hire_instant("v"), parse_iso_date("v"))
+    plan = read._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "substring_index(" in plan
+    assert " split(" not in plan and "(split(" not in plan
+    assert "to_date(" not in plan and "gettimestamp(" not in plan
+
+
 def python_iso_date(text):
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text or ""):
         return None
