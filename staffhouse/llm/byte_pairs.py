@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staffhouse.llm.batches import bound_batches
+
 # How byte-level tokenizers split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _REMEMBERED_WORDS = 120_000
@@ -266,6 +268,7 @@ def tokenize_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     the text that they stand for.  A null or empty text has no tokens and decodes to an
     empty text.
     """
+    bound_batches(documents.sparkSession)
     documents = documents.drop("token_ids", "n_tokens", "decoded")
     place = documents.columns.index("text")
 

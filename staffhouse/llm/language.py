@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from staffhouse.llm.batches import rows_of
+from staffhouse.llm.batches import bound_batches, rows_of
 from staffhouse.session import broadcast_if_small, materialize
 
 FEATURES = 4096
@@ -79,6 +79,7 @@ def fit_language_model(
     hash of doc_id.  A text is rejected later if its cosine is below ``rejected_share``
     of the median that the learned texts reach.
     """
+    bound_batches(labelled.sparkSession)
     usable = labelled.where("lang is not null and text is not null")
     sizes = materialize(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")), "languages")
     languages = sizes.count()
@@ -132,7 +133,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and rejected.
     """
-
+    bound_batches(documents.sparkSession)
     kinds = [("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

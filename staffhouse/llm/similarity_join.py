@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffhouse.llm.batches import RowBuffer, rows_of
+from staffhouse.llm.batches import RowBuffer, bound_batches, rows_of
 from staffhouse.llm.components import connected_components
 from staffhouse.llm.shingles import ShingleHasher, mix
 from staffhouse.operators.keys import ROW_ID, with_row_id
@@ -315,6 +315,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     is its own component.  Copies link with each other, repeated rows too.  A null
     doc_id is never the smallest unless all are null.
     """
+    bound_batches(documents.sparkSession)
     documents = with_row_id(documents)
     sets = materialize(shingle_sets(documents, width), "shingles")
     with temporary_tables(documents.sparkSession):
